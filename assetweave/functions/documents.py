@@ -196,6 +196,40 @@ def assemble_json(node_lists: pd.Series) -> pd.Series:
     return node_lists.map(assemble_nodes)
 
 
+def version_nodes(versions, key: str, order: Column, body: str = "body"):
+    """Nodes of every version, in the reduced-node layout (one entry each).
+
+    Columns: key, path, win (kind, value), last, reset, first.
+    """
+    nodes = versions.select(F.col(key), order.alias("_ord"), F.explode(json_nodes(F.col(body))).alias("n"))
+    return nodes.select(
+        F.col(key), F.col("n.path").alias("path"),
+        F.struct(F.col("n.kind").alias("kind"), F.col("n.value").alias("value")).alias("win"),
+        F.col("_ord").alias("last"),
+        F.when(F.col("n.kind") == "v", F.col("_ord")).alias("reset"),
+        F.struct(F.col("_ord").alias("o"), F.col("n.idx").alias("i")).alias("first"))
+
+
+def reduce_nodes(nodes, key: str):
+    """Reduce nodes per (key, path); associative, so partial results re-reduce.
+
+    The same reduction merges a stored node table with a new batch.
+    """
+    return nodes.groupBy(F.col(key), F.col("path")).agg(
+        F.max_by(F.col("win"), F.col("last")).alias("win"),
+        F.max("last").alias("last"),
+        F.max("reset").alias("reset"),
+        F.min("first").alias("first"))
+
+
+def assemble_documents(reduced, key: str):
+    """One merged document per key from its reduced nodes."""
+    per_key = reduced.groupBy(key).agg(F.collect_list(F.struct(
+        "path", F.col("win.kind").alias("kind"), F.col("win.value").alias("value"),
+        "last", "reset", "first")).alias("nodes"))
+    return per_key.select(key, assemble_json("nodes").alias("doc"))
+
+
 def merge_versions(versions, key: str, order: Column, body: str = "body"):
     """Merge document versions per ``key`` into one normalised document.
 
@@ -204,15 +238,89 @@ def merge_versions(versions, key: str, order: Column, body: str = "body"):
     (key, doc) with one row per key.  Identical replays share their order and
     content and so merge to the same result as a single copy.
     """
-    nodes = versions.select(F.col(key), order.alias("_ord"),
-                            F.explode(json_nodes(F.col(body))).alias("n"))
-    reduced = nodes.groupBy(F.col(key), F.col("n.path").alias("path")).agg(
-        F.max_by(F.struct(F.col("n.kind").alias("kind"), F.col("n.value").alias("value")), F.col("_ord")).alias("win"),
-        F.max("_ord").alias("last"),
-        F.max(F.when(F.col("n.kind") == "v", F.col("_ord"))).alias("reset"),
-        F.min(F.struct(F.col("_ord").alias("o"), F.col("n.idx").alias("i"))).alias("first"),
-    )
-    per_key = reduced.groupBy(key).agg(F.collect_list(F.struct(
-        "path", F.col("win.kind").alias("kind"), F.col("win.value").alias("value"),
-        "last", "reset", "first")).alias("nodes"))
-    return per_key.select(key, assemble_json("nodes").alias("doc"))
+    return assemble_documents(reduce_nodes(version_nodes(versions, key, order, body), key), key)
+
+
+_SANITIZE = None
+
+
+def _sanitize(name: str) -> str:
+    global _SANITIZE
+    if _SANITIZE is None:
+        import re
+        _SANITIZE = re.compile(r"[^A-Za-z0-9_]")
+    return _SANITIZE.sub("_", name)
+
+
+def flatten_document(doc: dict, prefix: str | None = None, drop=("_id", "_rev")) -> list[dict]:
+    """Leaf (path, value) pairs of a document.
+
+    Paths join object keys with '_' and replace characters outside letters,
+    digits and '_' by '_'; lists are leaves written as compact JSON; an empty
+    object is a leaf '{}'; text stays as is, other scalars are JSON text.  A
+    later duplicate path replaces an earlier one.
+    """
+    out: dict = {}
+    skip = set(drop or ())
+
+    def leaf(value):
+        if value is None:
+            return None
+        if isinstance(value, str):
+            return value
+        return _dump(value)
+
+    def walk(obj: dict, keys: list[str]) -> None:
+        for key, value in obj.items():
+            if key in skip:
+                continue
+            here = keys + [key]
+            if isinstance(value, dict) and value:
+                walk(value, here)
+                continue
+            path = _sanitize("_".join(here))
+            if prefix:
+                path = f"{prefix}_{path}"
+            out.pop(path, None)
+            out[path] = "{}" if isinstance(value, dict) else leaf(value)
+
+    walk(doc, [])
+    return [{"path": p, "value": v} for p, v in out.items()]
+
+
+FLAT_TYPE = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("value", T.StringType())]))
+
+
+def flatten_json(prefix: str | None = None, drop=("_id", "_rev")):
+    """A pandas UDF flattening JSON documents with the given prefix and dropped keys."""
+    drop = tuple(drop or ())
+
+    @F.pandas_udf(FLAT_TYPE)
+    def _flatten(docs: pd.Series) -> pd.Series:
+        return docs.map(lambda d: None if d is None else flatten_document(json.loads(d), prefix, drop))
+
+    return _flatten
+
+
+def offending_keys(doc: dict) -> list[str]:
+    """Sorted distinct keys holding ':' or '.', except top-level keys starting with '@'."""
+    bad: set = set()
+
+    def walk(value, top: bool) -> None:
+        if isinstance(value, dict):
+            for key, item in value.items():
+                if (":" in key or "." in key) and not (top and key.startswith("@")):
+                    bad.add(key)
+                walk(item, False)
+        elif isinstance(value, list):
+            for item in value:
+                walk(item, False)
+
+    walk(doc, True)
+    return sorted(bad)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def bad_keys_json(docs: pd.Series) -> pd.Series:
+    """Arrow-batched audit of stored documents for namespaced or dotted keys."""
+    return docs.map(lambda d: None if d is None else offending_keys(json.loads(d)))

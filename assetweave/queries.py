@@ -10,15 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import os
+import uuid
+
+from assetweave.functions import clock as C
+from assetweave.functions.documents import normalize_json
+from assetweave.functions.geometry import linestring_vertices, project_vertices
+from assetweave.functions.uris import short_uri as short_uri_of
 from assetweave.operators import assets as A
+from assetweave.operators import details as DT
 from assetweave.operators import dimensions as D
+from assetweave.operators import enrich as EN
+from assetweave.operators import filters as FL
 from assetweave.operators import inspections as I
+from assetweave.operators import pairs as PR
+from assetweave.operators import plan_links as PL
+from assetweave.operators import profiling as PF
 from assetweave.operators import relations as R
 from assetweave.operators import report as P
+from assetweave.operators import trees as TR
+from assetweave.plans import jobs as J
 from assetweave.plans.register import Register
+from assetweave.session import scratch_path
 
-LS_TYPE = "lgc:installatie#LS"
-LSDEEL_TYPE = "lgc:installatie#LSDeel"
+HOME_HOST = "https://otl.example.org/"
+DEFAULT_ROOT = "PCC0001"
 
 
 # -- dimensions ---------------------------------------------------------------
@@ -148,3 +164,331 @@ def top_results(spark: SparkSession, folder: str, cutoff=I.DEFAULT_CUTOFF, k: in
 
 def column_widths(spark: SparkSession, folder: str) -> DataFrame:
     return P.column_widths(inspection_report(spark, folder))
+
+
+# -- selections -------------------------------------------------------------------
+
+
+def active_of_type(spark: SparkSession, folder: str, types=(A.BOARD_TYPE,)) -> DataFrame:
+    reg = Register(spark, folder)
+    return FL.active_of_type(reg.assets, reg.asset_types, list(types))
+
+
+DEFAULT_TERMS = (
+    FL.Term("toestand", "IN", ["in-gebruik", "in-ontwerp"]),
+    FL.Term("is_active", "EQ", False, negate=True),
+)
+
+
+def select_assets_by_terms(spark: SparkSession, folder: str, terms=DEFAULT_TERMS, logic: str = "AND") -> DataFrame:
+    return FL.select_terms(Register(spark, folder).assets, list(terms), logic).select("asset_key")
+
+
+def filter_inspections_by_date(spark: SparkSession, folder: str, start="2020-01-01", end="2024-12-31") -> DataFrame:
+    FL.check_date_range(start, end)
+    reg = Register(spark, folder)
+    return FL.inspections_in_range(reg.assets, reg.asset_types, start, end)
+
+
+def lookup_assets(spark: SparkSession, folder: str, uuids=None) -> DataFrame:
+    """Without an explicit list, looks up the keys of the boards (every key that the register holds of that type)."""
+    reg = Register(spark, folder)
+    if uuids is None:
+        keys = A.assets_of_types(reg.assets, reg.asset_types, [A.BOARD_TYPE]).select("asset_key")
+        return reg.assets.join(keys, "asset_key", "left_semi").select(
+            "asset_key", "assettype_key", "naam", "naampad", "is_active")
+    return FL.lookup_assets(reg.assets, list(uuids))
+
+
+def suggest_types(spark: SparkSession, folder: str, requested: str = "onderdeel#Laagspanning") -> DataFrame:
+    return FL.suggest_types(Register(spark, folder).asset_types, requested)
+
+
+def delete_assets_like(spark: SparkSession, folder: str, pattern: str = "pcc%") -> DataFrame:
+    return FL.delete_like(Register(spark, folder).assets, pattern).select("asset_key", "naam")
+
+
+# -- graph checks and pairing -------------------------------------------------------------
+
+def missing_hoortbij(spark: SparkSession, folder: str,
+                     source_types=("onderdeel#Stroomkring", A.BOARD_TYPE), target_type: str = PR.LSDEEL_TYPE) -> DataFrame:
+    reg = Register(spark, folder)
+    return PR.missing_relation(reg.assets, reg.edges, reg.asset_types, list(source_types), target_type)
+
+
+def missing_supervisor(spark: SparkSession, folder: str, type_short_uri: str = "onderdeel#Camera") -> DataFrame:
+    reg = Register(spark, folder)
+    return PR.missing_role(reg.assets, reg.party_edges, reg.parties, reg.asset_types, type_short_uri)
+
+
+def pair_legacy_boards(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PR.pair_legacy_boards(reg.assets, reg.edges, reg.asset_types, reg.groups)
+
+
+def consolidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    pairs = PR.pair_legacy_boards(reg.assets, reg.edges, reg.asset_types, reg.groups)
+    return PR.consolidate_pairs(pairs, reg.assets, reg.edges)
+
+
+def pair_by_parent(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PR.pair_by_parent(reg.assets, reg.asset_types)
+
+
+# -- details ----------------------------------------------------------------------------
+
+def inspection_details(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return DT.inspection_details(reg.assets, reg.edges, reg.party_edges, reg.parties, reg.asset_types)
+
+
+def _tree_frames(reg: Register):
+    members = TR.tree_members(reg.assets, reg.asset_types)
+    signatures = TR.tree_signatures(members)
+    instances = TR.tree_instances(members, signatures)
+    catalog = TR.tree_catalog(instances, signatures)
+    return members, signatures, instances, catalog
+
+
+def _labels(reg: Register) -> DataFrame:
+    catalog = _tree_frames(reg)[3]
+    return TR.tree_labels(catalog, TR.rank_labels(catalog))
+
+
+def inherit_tree_label(spark: SparkSession, folder: str, mode: str = "detail") -> DataFrame:
+    reg = Register(spark, folder)
+    boards = A.assets_of_types(reg.assets, reg.asset_types, [A.BOARD_TYPE])
+    return TR.inherit_label(boards, reg.edges, _labels(reg), mode)
+
+
+def detail_report_with_labels(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    details = DT.inspection_details(reg.assets, reg.edges, reg.party_edges, reg.parties, reg.asset_types)
+    boards = A.assets_of_types(reg.assets, reg.asset_types, [A.BOARD_TYPE])
+    labels = TR.inherit_label(boards, reg.edges, _labels(reg), "detail")
+    return DT.details_with_labels(details, reg.assets, labels)
+
+
+def flatten_documents(spark: SparkSession, folder: str, prefix: str | None = None, drop=("_id", "_rev")) -> DataFrame:
+    reg = Register(spark, folder)
+    return DT.flatten_documents(reg.assets.select("asset_key", "doc"), "asset_key", prefix, drop)
+
+
+# -- trees --------------------------------------------------------------------------------
+
+def tree_members(spark: SparkSession, folder: str) -> DataFrame:
+    return _tree_frames(Register(spark, folder))[0].drop("parts")
+
+
+def tree_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    return _tree_frames(Register(spark, folder))[1]
+
+
+def tree_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    members, signatures, _, _ = _tree_frames(Register(spark, folder))
+    return TR.tree_adjacency(members, signatures)
+
+
+def tree_instances(spark: SparkSession, folder: str, marker: str = TR.DEFAULT_MARKER) -> DataFrame:
+    reg = Register(spark, folder)
+    members = TR.tree_members(reg.assets, reg.asset_types)
+    return TR.tree_instances(members, TR.tree_signatures(members), marker)
+
+
+def tree_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return _tree_frames(Register(spark, folder))[3]
+
+
+def tree_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return _labels(Register(spark, folder))
+
+
+def inspect_tree(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    reg = Register(spark, folder)
+    return TR.inspect_tree(reg.assets, reg.asset_types, root)
+
+
+# -- documents, geometry and time -------------------------------------------------------------
+
+def normalize_document_keys(spark: SparkSession, folder: str) -> DataFrame:
+    records = Register(spark, folder).asset_records.dropDuplicates(["page_no", "position"])
+    return records.select("page_no", "position", normalize_json(F.col("body")).alias("doc"))
+
+
+def short_uri(spark: SparkSession, folder: str, home: str = HOME_HOST) -> DataFrame:
+    types = Register(spark, folder).asset_types
+    return types.select("uri", short_uri_of(F.col("uri"), home).alias("short"))
+
+
+def pick_geometry(spark: SparkSession, folder: str) -> DataFrame:
+    assets = Register(spark, folder).assets
+    wkt, source = A.pick_geometry(F.from_json(F.col("doc"), A.DOC_FIELDS))
+    return assets.select("asset_key", wkt.alias("wkt"), source.alias("source"))
+
+
+def reproject_points(spark: SparkSession, folder: str) -> DataFrame:
+    geoms = pick_geometry(spark, folder)
+    lon, lat = A.wgs84_point(F.col("wkt"))
+    return geoms.select("asset_key", lon.alias("longitude"), lat.alias("latitude")).filter(F.col("longitude").isNotNull())
+
+
+def reproject_geometries(spark: SparkSession, folder: str) -> DataFrame:
+    geoms = pick_geometry(spark, folder)
+    is_line, vertices = linestring_vertices(F.col("wkt"))
+    return geoms.filter(is_line).select("asset_key", F.lit("LineString").alias("geometry_type"),
+                                        project_vertices(vertices).alias("coordinates"))
+
+
+def _fetch_times(spark: SparkSession, folder: str) -> DataFrame:
+    return Register(spark, folder).asset_records.select("fetched_at").distinct()
+
+
+def format_local_time(spark: SparkSession, folder: str, zone: str = C.DEFAULT_ZONE) -> DataFrame:
+    return _fetch_times(spark, folder).select("fetched_at", C.format_local_time(F.col("fetched_at"), zone).alias("local_text"))
+
+
+def in_daily_window(spark: SparkSession, folder: str, start: str | None = "23:00:00", end: str | None = "06:00:00",
+                    zone: str = C.DEFAULT_ZONE) -> DataFrame:
+    return _fetch_times(spark, folder).select("fetched_at", C.in_daily_window(F.col("fetched_at"), start, end, zone).alias("inside"))
+
+
+def until_next_window(spark: SparkSession, folder: str, start: str = "23:00:00", zone: str = C.DEFAULT_ZONE) -> DataFrame:
+    return _fetch_times(spark, folder).select("fetched_at", C.until_next_start(F.col("fetched_at"), start, zone).alias("seconds"))
+
+
+# -- profiling and checks ---------------------------------------------------------------------
+
+def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PF.record_counts(reg.asset_records, reg.asset_types)
+
+
+def approx_record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PF.record_counts(reg.asset_records, reg.asset_types, approximate=True)
+
+
+def unknown_type_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PF.unknown_type_rejects(reg.asset_records, reg.asset_types)
+
+
+def validate_asset_feed(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PF.validate_asset_feed(reg.asset_records, reg.asset_types)
+
+
+def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PF.feed_positions({name: reg.table(name) for name in ("asset_records", "relation_records",
+                                                                   "party_relation_records")})
+
+
+def audit_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return PF.audit_keys(Register(spark, folder).assets)
+
+
+def detect_uuid_column(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PF.detect_uuid_column(reg.table("location_scores"), "location_scores").unionByName(
+        PF.detect_uuid_column(reg.table("infraction_sheet"), "infraction_sheet"))
+
+
+# Table links of the stored graph: plural names of the vertex tables that
+# x_key columns point to, and the endpoints of the edge tables.
+DIAGRAM_OVERRIDES = {"assettype": "assettypes", "rel": "relatietypes", "contract": "bestekken",
+                     "toezichtgroep": "toezichtgroepen", "beheerder": "beheerders", "dst_agent": "agents",
+                     "src": "assets", "dst": "assets", "agent": "agents", "asset": "assets", "group": "toezichtgroepen",
+                     "manager": "beheerders", "type": "assettypes"}
+DIAGRAM_EDGES = [("assetrelaties", "assets", "assets"), ("betrokkenerelaties", "assets", "agents"),
+                 ("bestekkoppelingen", "assets", "bestekken")]
+
+
+def infer_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    tables = {
+        "assets": reg.assets.drop("doc"),
+        "assettypes": D.load_asset_types(reg.asset_types),
+        "relatietypes": D.load_relation_types(reg.relation_types),
+        "agents": reg.parties.drop("doc"),
+        "toezichtgroepen": D.load_supervision_groups(reg.groups, reg.as_of),
+        "beheerders": D.load_managers(reg.managers, reg.as_of),
+        "bestekken": D.load_contracts(reg.contracts),
+        "assetrelaties": reg.edges.drop("ord"),
+        "betrokkenerelaties": reg.party_edges.drop("ord"),
+        "bestekkoppelingen": A.contract_links(reg.assets).drop("status_uri"),
+    }
+    return PF.infer_foreign_keys(tables, DIAGRAM_OVERRIDES, DIAGRAM_EDGES)
+
+
+# -- plan links ---------------------------------------------------------------------------------
+
+def load_plan_links(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return PL.plan_links(reg.table("plan_links"), PL.eligible_assets(reg.assets, reg.asset_types))
+
+
+def resume_after_mark(spark: SparkSession, folder: str, mark: str | None = None) -> DataFrame:
+    reg = Register(spark, folder)
+    return PL.resume_after(PL.eligible_assets(reg.assets, reg.asset_types), mark)
+
+
+# -- enrichment and exports ----------------------------------------------------------------------
+
+def enrich_location_scores(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    return EN.enrich_location_scores(inspection_report(spark, folder), reg.table("location_scores")).select(
+        "uuid", "score_locatie", "klasse_locatie_tot_5")
+
+
+def enrich_infractions(spark: SparkSession, folder: str) -> DataFrame:
+    reg = Register(spark, folder)
+    sheet = reg.table("infraction_sheet")
+    cats = [c for c in sheet.columns if c.startswith(EN.INFRACTION_PREFIX)]
+    return EN.enrich_infractions(inspection_report(spark, folder), sheet).select(
+        "uuid", EN.INFRACTION_TEXT, *cats)
+
+
+def enrich_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched detail sheets of the report workbook, stacked with their sheet name and key column."""
+    reg = Register(spark, folder)
+    report = inspection_report(spark, folder)
+    details = DT.inspection_details(reg.assets, reg.edges, reg.party_edges, reg.parties, reg.asset_types)
+    workbook = {"Rapport": report, "Details": details, "Pivot": compliance_pivot(spark, folder)}
+    enriched = EN.enrich_tables(workbook, reg.table("location_scores"), reg.table("infraction_sheet"))
+    keys = {"Rapport": "uuid", "Details": "uuid"}
+    parts = []
+    for name, table in enriched.items():
+        key = keys.get(name, "uuid")
+        cols = [F.lit(name).alias("sheet"), F.col(key).alias("key_value")] + [
+            F.col(c) for c in ("score_locatie", "klasse_locatie_tot_5", EN.INFRACTION_TEXT) if c in table.columns]
+        parts.append(table.select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+EXPORT_SQL = (
+    "SELECT a.asset_key, a.naam, a.naampad, e.rel_name, e.dst_key, e.is_active AS edge_active "
+    "FROM {assets} a JOIN {edges} e ON e.src_key = a.asset_key "
+    "WHERE e.rel_name = :rel_name AND a.is_active"
+)
+
+
+def export_query(spark: SparkSession, folder: str, sql: str = EXPORT_SQL, args=None) -> DataFrame:
+    reg = Register(spark, folder)
+    return J.export_query(spark, sql, args or {"rel_name": "HeeftKeuring"},
+                          assets=reg.assets.drop("doc"), edges=reg.edges)
+
+
+def write_report_by_group(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or scratch_path(spark, f"report-by-group-{uuid.uuid4().hex[:12]}")
+    return J.write_routed(_report(spark, folder), out)
+
+
+def full_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or scratch_path(spark, f"full-load-{uuid.uuid4().hex[:12]}")
+    return J.full_load(spark, folder, out)
