@@ -132,20 +132,24 @@ def _order(value) -> tuple:
 def assemble_nodes(nodes) -> str:
     """Build the merged document from per-path reduced nodes.
 
-    Each node carries the winning (latest) entry of its path, ``last`` (order
-    of that entry), ``reset`` (order of the latest non-object entry, or null)
-    and ``first`` (order of first appearance, used for key order).  A node is
-    kept when its latest entry is newer than every non-object entry of its
-    ancestors: an ancestor replaced by a plain value discards older children.
+    Each node carries its key path, the winning (latest) entry (kind, value),
+    ``last`` (order of that entry), ``reset`` (order of the latest non-object
+    entry, or null) and ``first`` (order of first appearance, used for key
+    order); orders arrive as flat fields (page, position[, index]).  A node
+    is kept when its latest entry is newer than every non-object entry of
+    its ancestors: an ancestor replaced by a plain value discards older
+    children.
     """
     rows = []
+    resets = {}
     for node in nodes:
         path = tuple(node["path"])
-        rows.append((path, node["kind"], node["value"], _order(node["last"]),
-                     _order(node["reset"]), _order(node["first"])))
-    resets = {path: reset for path, _, _, _, reset, _ in rows}
+        reset = (node["rp"], node["rq"]) if node["rp"] is not None else ()
+        resets[path] = reset
+        rows.append((path, node["kind"], node["value"], (node["lp"], node["lq"]),
+                     (node["fp"], node["fq"], node["fi"])))
     kept = []
-    for path, kind, value, last, _, first in rows:
+    for path, kind, value, last, first in rows:
         cut = ()
         for depth in range(1, len(path)):
             ancestor = resets.get(path[:depth], ())
@@ -223,10 +227,13 @@ def reduce_nodes(nodes, key: str):
 
 
 def assemble_documents(reduced, key: str):
-    """One merged document per key from its reduced nodes."""
+    """One merged document per key from its reduced nodes (bounded by document width)."""
     per_key = reduced.groupBy(key).agg(F.collect_list(F.struct(
         "path", F.col("win.kind").alias("kind"), F.col("win.value").alias("value"),
-        "last", "reset", "first")).alias("nodes"))
+        F.col("last.page_no").alias("lp"), F.col("last.position").alias("lq"),
+        F.col("reset.page_no").alias("rp"), F.col("reset.position").alias("rq"),
+        F.col("first.o.page_no").alias("fp"), F.col("first.o.position").alias("fq"),
+        F.col("first.i").alias("fi"))).alias("nodes"))
     return per_key.select(key, assemble_json("nodes").alias("doc"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # EPSG:3812 parameters: GRS80 ellipsoid, standard parallels, origin, false
@@ -45,13 +45,7 @@ _RHO0 = GRS80_A * _FF * _t(_P0) ** _N
 _ITERATIONS = 12
 
 
-def lambert2008_to_wgs84(x: Column, y: Column) -> tuple[Column, Column]:
-    """Inverse projection; returns (longitude, latitude) in degrees."""
-    dx = x - F.lit(FALSE_EASTING)
-    dy = F.lit(_RHO0) - (y - F.lit(FALSE_NORTHING))
-    rho = F.sqrt(dx * dx + dy * dy)
-    theta = F.atan2(dx, dy)
-    t = F.pow(rho / F.lit(GRS80_A * _FF), F.lit(1.0 / _N))
+def _latitude(t: Column) -> Column:
     start = F.lit(math.pi / 2) - F.lit(2.0) * F.atan(t)
 
     def step(phi, _i):
@@ -59,10 +53,38 @@ def lambert2008_to_wgs84(x: Column, y: Column) -> tuple[Column, Column]:
         return F.lit(math.pi / 2) - F.lit(2.0) * F.atan(
             t * F.pow((F.lit(1.0) - F.lit(_E) * s) / (F.lit(1.0) + F.lit(_E) * s), F.lit(_E / 2)))
 
-    phi = F.aggregate(F.sequence(F.lit(1), F.lit(_ITERATIONS)), start, step)
-    lon = F.degrees(theta / F.lit(_N)) + F.lit(LON_0)
-    lat = F.degrees(phi)
-    return lon, lat
+    return F.degrees(F.aggregate(F.sequence(F.lit(1), F.lit(_ITERATIONS)), start, step))
+
+
+def lambert2008_to_wgs84(x: Column, y: Column) -> tuple[Column, Column]:
+    """Inverse projection of (cheap) coordinate expressions; returns (longitude, latitude) in degrees.
+
+    Use on column references or array elements; for computed inputs prefer
+    ``with_wgs84``, which stages the maths so no subtree is repeated.
+    """
+    dx = x - F.lit(FALSE_EASTING)
+    dy = F.lit(_RHO0) - (y - F.lit(FALSE_NORTHING))
+    t = F.pow(F.sqrt(dx * dx + dy * dy) / F.lit(GRS80_A * _FF), F.lit(1.0 / _N))
+    lon = F.degrees(F.atan2(dx, dy) / F.lit(_N)) + F.lit(LON_0)
+    return lon, _latitude(t)
+
+
+def with_wgs84(df: DataFrame, x: str, y: str, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Add longitude / latitude columns from EPSG:3812 columns ``x`` and ``y``.
+
+    Each intermediate is its own projection, so Catalyst keeps one copy of
+    every subexpression instead of inlining it at each use.
+    """
+    staged = df.withColumns({
+        "_lam_dx": F.col(x) - F.lit(FALSE_EASTING),
+        "_lam_dy": F.lit(_RHO0) - (F.col(y) - F.lit(FALSE_NORTHING)),
+    })
+    staged = staged.withColumns({
+        "_lam_t": F.pow(F.sqrt(F.col("_lam_dx") * F.col("_lam_dx") + F.col("_lam_dy") * F.col("_lam_dy"))
+                        / F.lit(GRS80_A * _FF), F.lit(1.0 / _N)),
+        lon: F.degrees(F.atan2(F.col("_lam_dx"), F.col("_lam_dy")) / F.lit(_N)) + F.lit(LON_0),
+    })
+    return staged.withColumn(lat, _latitude(F.col("_lam_t"))).drop("_lam_dx", "_lam_dy", "_lam_t")
 
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
@@ -73,16 +95,22 @@ def strip_srid(wkt: Column) -> Column:
     return F.regexp_replace(wkt, r"^\s*SRID=\d+;", "")
 
 
+POINT_PATTERN = rf"(?i)^\s*POINT\s*Z?\s*\(\s*({_NUM})\s+({_NUM})(?:\s+({_NUM}))?\s*\)\s*$"
+
+
 def point_xyz(wkt: Column) -> tuple[Column, Column, Column]:
-    """x, y, z of a ``POINT`` / ``POINT Z`` text (nulls when not a point)."""
+    """x, y, z of a ``POINT`` / ``POINT Z`` text (nulls when not a point).
+
+    Pass a column reference: the text is used several times.
+    """
     body = strip_srid(wkt)
-    pattern = rf"(?i)^\s*POINT\s*Z?\s*\(\s*({_NUM})\s+({_NUM})(?:\s+({_NUM}))?\s*\)\s*$"
-    is_point = body.rlike(pattern)
+    is_point = body.rlike(POINT_PATTERN)
 
     def part(i: int) -> Column:
-        return F.when(is_point, F.regexp_extract(body, pattern, i).cast("double"))
+        return F.when(is_point, F.regexp_extract(body, POINT_PATTERN, i).cast("double"))
 
-    z = F.when(is_point & (F.regexp_extract(body, pattern, 3) != ""), F.regexp_extract(body, pattern, 3).cast("double"))
+    z = F.when(is_point & (F.regexp_extract(body, POINT_PATTERN, 3) != ""),
+               F.regexp_extract(body, POINT_PATTERN, 3).cast("double"))
     return part(1), part(2), z
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetweave.functions.documents import merge_versions, normalize_json
-from assetweave.functions.geometry import lambert2008_to_wgs84, point_xyz
+from assetweave.functions.geometry import point_xyz, with_wgs84
 from assetweave.functions.uris import prefix_key, uri_key, uri_tail
-from assetweave.operators.joins import feed_order, guarded_broadcast
+from assetweave.operators.joins import feed_order, guarded_broadcast, spread
 
 ASSET_KEY_LENGTH = 36
 INSPECTION_TYPE = "onderdeel#ElektrischeKeuring"
@@ -46,7 +46,7 @@ def feed_heads(records: DataFrame) -> DataFrame:
 def known_type_versions(records: DataFrame, asset_types: DataFrame) -> DataFrame:
     """Asset versions whose type URI is in the type listing."""
     uris = guarded_broadcast(asset_types.select(F.col("uri").alias("type_uri")).distinct())
-    return feed_heads(records).join(uris, "type_uri", "left_semi")
+    return feed_heads(spread(records)).join(uris, "type_uri", "left_semi")
 
 
 def merged_documents(records: DataFrame, asset_types: DataFrame) -> DataFrame:
@@ -79,11 +79,11 @@ def pick_geometry(doc_fields: Column) -> tuple[Column, Column]:
     return wkt, source
 
 
-def wgs84_point(wkt: Column) -> tuple[Column, Column]:
-    """(longitude, latitude) of a point WKT read as EPSG:3812; nulls otherwise."""
-    x, y, _ = point_xyz(wkt)
-    lon, lat = lambert2008_to_wgs84(x, y)
-    return F.when(x.isNotNull(), lon), F.when(x.isNotNull(), lat)
+def with_wgs84_point(df: DataFrame, wkt: str = "wkt") -> DataFrame:
+    """Add longitude / latitude of a point WKT column read as EPSG:3812 (nulls otherwise)."""
+    x, y, _ = point_xyz(F.col(wkt))
+    staged = df.withColumns({"_pt_x": x, "_pt_y": y})
+    return with_wgs84(staged, "_pt_x", "_pt_y").drop("_pt_x", "_pt_y")
 
 
 def manager_refs(managers: DataFrame) -> DataFrame:
@@ -104,25 +104,27 @@ def load_assets(records: DataFrame, asset_types: DataFrame, managers: DataFrame)
 
 def assets_from_documents(docs: DataFrame, asset_types: DataFrame, managers: DataFrame) -> DataFrame:
     """Typed asset columns from merged documents (asset_key, doc)."""
-    d = F.from_json(F.col("doc"), DOC_FIELDS)
+    parsed = docs.select("asset_key", "doc", F.from_json(F.col("doc"), DOC_FIELDS).alias("d"))
+    d = F.col("d")
     tz = d.getField("tz")
     naampad = d.getField("NaampadObject_naampad")
-    parts = F.split(naampad, "/")
     wkt, _ = pick_geometry(d)
-    lon, lat = wgs84_point(wkt)
-    typed = docs.select(
+    typed = parsed.select(
         "asset_key",
         d.getField("@type").alias("type_uri"),
         d.getField("AIMDBStatus_isActief").alias("is_active"),
         uri_tail(d.getField("AIMToestand_toestand")).alias("toestand"),
         d.getField("AIMNaamObject_naam").alias("naam"),
         naampad.alias("naampad"),
-        parts.alias("naampad_parts"),
-        F.when(F.size(parts) >= 2, F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")).alias("naampad_parent"),
+        F.split(naampad, "/").alias("naampad_parts"),
         prefix_key(tz.getField("Toezicht_toezichtgroep").getField("DtcToezichtGroep_id"), 8).alias("toezichtgroep_key"),
         prefix_key(tz.getField("Toezicht_toezichter").getField("DtcToezichter_id"), 8).alias("toezichter_key"),
         tz.getField("Schadebeheerder_schadebeheerder").getField("DtcBeheerder_referentie").alias("beheer_ref"),
-        lon.alias("longitude"), lat.alias("latitude"), "doc")
+        wkt.alias("wkt"), "doc")
+    parts = F.col("naampad_parts")
+    typed = typed.withColumn("naampad_parent", F.when(F.size(parts) >= 2, F.array_join(
+        F.slice(parts, 1, F.size(parts) - 1), "/")))
+    typed = with_wgs84_point(typed, "wkt")
     types = guarded_broadcast(asset_types.select(F.col("uri").alias("type_uri"),
                                                  prefix_key(F.col("uuid"), 8).alias("assettype_key")))
     refs = guarded_broadcast(manager_refs(managers))

@@ -26,3 +26,17 @@ def guarded_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -
 def feed_order(page: str = "page_no", position: str = "position") -> Column:
     """Sortable feed position: page first, then place in the page."""
     return F.struct(F.col(page).alias("page_no"), F.col(position).alias("position"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer partitions than cores.
+
+    Small landed files hold few row groups, so their scan yields one or two
+    partitions; per-row Python work (document normalisation) would then run
+    on one or two cores.  On large inputs the scan already has more splits
+    than cores and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -7,6 +7,7 @@ the same logical sub-plans (Spark then reuses their shuffle exchanges).
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from assetweave.operators import assets as A
 from assetweave.operators import dimensions as D
 from assetweave.operators import relations as R
+from assetweave.session import scratch_path
 from assetweave.sources.tables import read_table
 
+# Session setting that turns the per-register checkpoint of merged assets off.
+MATERIALIZE_CONF = "assetweave.materialize.assets"
+
+
+_STORED_ASSETS: dict = {}
+
+
+def source_fingerprint(spark: SparkSession, folder: str, tables) -> tuple:
+    """Sizes and modification times of the files behind ``tables`` (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
 
 class Register:
     """Lazy access to the tables and derived vertex / edge frames of a folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, as_of=None):
+    def __init__(self, spark: SparkSession, folder: str, as_of=None, materialize: bool | None = None):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
+        if materialize is None:
+            materialize = spark.conf.get(MATERIALIZE_CONF, "true").lower() == "true"
+        self.materialize = materialize
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -54,7 +80,26 @@ class Register:
 
     @cached_property
     def assets(self) -> DataFrame:
-        return A.load_assets(self.asset_records, self.asset_types, self.managers)
+        """Merged current assets.
+
+        Like a register loaded once and then queried by every report, the
+        merge runs once per session and source snapshot: its result is written
+        as a Parquet table below the shared checkpoint folder and later
+        registers of the same session read it (with column pruning).  The
+        snapshot fingerprint (sizes and modification times of the source
+        files) makes a changed source load afresh.
+        """
+        df = A.load_assets(self.asset_records, self.asset_types, self.managers)
+        if not self.materialize:
+            return df
+        key = (self.spark.sparkContext.applicationId, self.folder,
+               source_fingerprint(self.spark, self.folder, ("asset_records", "asset_types", "managers")))
+        path = _STORED_ASSETS.get(key)
+        if path is None:
+            path = scratch_path(self.spark, f"assets-{uuid.uuid4().hex[:12]}")
+            df.write.parquet(path)
+            _STORED_ASSETS[key] = path
+        return self.spark.read.parquet(path)
 
     @cached_property
     def edges(self) -> DataFrame:

@@ -324,14 +324,14 @@ def short_uri(spark: SparkSession, folder: str, home: str = HOME_HOST) -> DataFr
 
 def pick_geometry(spark: SparkSession, folder: str) -> DataFrame:
     assets = Register(spark, folder).assets
-    wkt, source = A.pick_geometry(F.from_json(F.col("doc"), A.DOC_FIELDS))
-    return assets.select("asset_key", wkt.alias("wkt"), source.alias("source"))
+    parsed = assets.select("asset_key", F.from_json(F.col("doc"), A.DOC_FIELDS).alias("d"))
+    wkt, source = A.pick_geometry(F.col("d"))
+    return parsed.select("asset_key", wkt.alias("wkt"), source.alias("source"))
 
 
 def reproject_points(spark: SparkSession, folder: str) -> DataFrame:
-    geoms = pick_geometry(spark, folder)
-    lon, lat = A.wgs84_point(F.col("wkt"))
-    return geoms.select("asset_key", lon.alias("longitude"), lat.alias("latitude")).filter(F.col("longitude").isNotNull())
+    points = A.with_wgs84_point(pick_geometry(spark, folder), "wkt")
+    return points.select("asset_key", "longitude", "latitude").filter(F.col("longitude").isNotNull())
 
 
 def reproject_geometries(spark: SparkSession, folder: str) -> DataFrame:
