@@ -78,3 +78,25 @@ def load_parties(parties: DataFrame) -> DataFrame:
         "fetched_at")
     latest = rows.groupBy("agent_key").agg(F.max_by("p", "fetched_at").alias("p"))
     return latest.select("agent_key", "p.uuid", "p.name", "p.is_active", normalize_json(F.col("p.body")).alias("doc"))
+
+
+# Reference SQL (DuckDB dialect) of the dimension builds, for cross-checking.
+ASSET_TYPE_DIMENSION_SQL = """
+SELECT substr(uuid, 1, 8) AS type_key, uuid, naam, afkorting AS label, uri, korteUri AS short_uri, definitie, actief,
+       coalesce(list_contains(kenmerken, 'Vplan'), false) AS vplan_kenmerk,
+       coalesce(list_contains(kenmerken, 'Elektrisch aansluitpunt'), false) AS aansluitpunt_kenmerk
+FROM asset_types
+"""
+
+RELATION_TYPE_DIMENSION_SQL = """
+SELECT substr(uuid, 1, 4) AS rel_key, uuid, naam, label, uri,
+       CASE WHEN uri IS NULL THEN NULL WHEN strpos(uri, '#') > 0 THEN regexp_extract(uri, '[^#]*$') ELSE uri END AS short,
+       definitie, coalesce(actief, true) AS actief, gericht
+FROM relation_types
+"""
+
+CONTRACT_DIMENSION_SQL = """
+SELECT substr(uuid, 1, 8) AS contract_key, uuid, type, externId, eDeltaDossiernummer, eDeltaBesteknummer,
+       aannemerNaam, aannemerReferentie, actief
+FROM contracts
+"""

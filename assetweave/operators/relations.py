@@ -97,3 +97,46 @@ def outbound_neighbours(edges: DataFrame, sources: DataFrame, targets: DataFrame
     return (hop.join(sources.select(F.col("asset_key").alias("src_key")), "src_key", "left_semi")
             .join(targets.select(F.col("asset_key").alias("dst_key")), "dst_key", "left_semi")
             .select("src_key", "edge_key", "dst_key"))
+
+
+# Reference SQL (DuckDB dialect): latest known-type version per edge key.
+ASSET_RELATIONS_SQL = """
+WITH v AS (
+  SELECT page_no, position,
+         substr(regexp_extract(json_extract_string(body, '$."@id"'), '[^/]*$'), 1, 36) AS edge_key,
+         json_extract_string(body, '$."@type"') AS type_uri,
+         substr(regexp_extract(json_extract_string(body, '$."RelatieObject.bron"."@id"'), '[^/]*$'), 1, 36) AS src_key,
+         substr(regexp_extract(json_extract_string(body, '$."RelatieObject.doel"."@id"'), '[^/]*$'), 1, 36) AS dst_key,
+         coalesce(CAST(json_extract(body, '$."AIMDBStatus.isActief"') AS BOOLEAN), true) AS is_active
+  FROM relation_records),
+k AS (SELECT v.*, substr(t.uuid, 1, 4) AS rel_key, t.naam AS rel_name FROM v JOIN relation_types t ON t.uri = v.type_uri),
+r AS (SELECT *, row_number() OVER (PARTITION BY edge_key ORDER BY page_no DESC, position DESC) AS rn FROM k)
+SELECT edge_key, src_key, dst_key, rel_key, rel_name, is_active FROM r WHERE rn = 1
+"""
+
+MIGRATION_EDGES_SQL = f"""
+SELECT edge_key, src_key, dst_key FROM ({ASSET_RELATIONS_SQL}) e
+WHERE rel_name = 'GemigreerdNaar' AND is_active
+"""
+
+# Reference SQL (DuckDB dialect): latest version per party edge key.
+PARTY_RELATIONS_SQL = """
+WITH v AS (
+  SELECT page_no, position,
+         substr(regexp_extract(json_extract_string(body, '$."@id"'), '[^/]*$'), 1, 36) AS edge_key,
+         coalesce(json_extract_string(body, '$."RelatieObject.bron"."@type"') = 'http://purl.org/dc/terms/Agent', false)
+           AS is_agent,
+         regexp_extract(json_extract_string(body, '$."RelatieObject.bron"."@id"'), '[^/]*$') AS src_tail,
+         substr(regexp_extract(json_extract_string(body, '$."RelatieObject.doel"."@id"'), '[^/]*$'), 1, 13)
+           AS dst_agent_key,
+         json_extract_string(body, '$."HeeftBetrokkene.rol"') AS rol_uri,
+         coalesce(CAST(json_extract(body, '$."AIMDBStatus.isActief"') AS BOOLEAN), true) AS is_active
+  FROM party_relation_records),
+r AS (SELECT *, row_number() OVER (PARTITION BY edge_key ORDER BY page_no DESC, position DESC) AS rn FROM v)
+SELECT edge_key, CASE WHEN is_agent THEN 'agent' ELSE 'asset' END AS src_kind,
+       CASE WHEN is_agent THEN substr(src_tail, 1, 13) ELSE substr(src_tail, 1, 36) END AS src_key,
+       dst_agent_key,
+       CASE WHEN strpos(rol_uri, '/') > 0 THEN regexp_extract(rol_uri, '[^/]*$') END AS rol,
+       is_active
+FROM r WHERE rn = 1
+"""
