@@ -111,3 +111,28 @@ def test_record_counts_count_replays_once(spark, odd):
     for k, (v, n) in got.items():
         assert approx[k][0] == v
         assert abs(approx[k][1] - n) <= 0.05 * n
+
+
+def _pick(doc):
+    log = (doc.get("geo") or {}).get("Geometrie_log")
+    if log:
+        first = (log[0] or {}).get("DtcLog_geometrie")
+        if isinstance(first, dict) and first:
+            return next(iter(first.values())), "log"
+    loc = (doc.get("loc") or {}).get("Locatie_geometrie")
+    if loc:
+        return loc, "location"
+    point = ((doc.get("loc") or {}).get("Locatie_puntlocatie") or {}).get("3Dpunt_puntgeometrie") or {}
+    for name, prefix, source in (("DtcCoord_lambert72", "DtcCoordLambert72", "lambert72"),
+                                 ("DtcCoord_lambert2008", "DtcCoordLambert2008", "lambert2008")):
+        c = point.get(name)
+        if c is not None:
+            xyz = " ".join(repr(c[f"{prefix}_{a}coordinaat"]) for a in "xyz")
+            return f"POINT Z ({xyz})", source
+    return None, None
+
+
+def test_pick_geometry_rule(spark, odd):
+    merged = brute.merged_assets(odd)
+    got = {r.asset_key: (r.wkt, r.source) for r in q.pick_geometry(spark, odd).collect()}
+    assert got == {k: _pick(d) for k, d in merged.items()}
