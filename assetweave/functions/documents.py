@@ -129,38 +129,39 @@ def _order(value) -> tuple:
     return tuple(flat)
 
 
-def assemble_nodes(nodes) -> str:
-    """Build the merged document from per-path reduced nodes.
-
-    Each node carries its key path, the winning (latest) entry (kind, value),
-    ``last`` (order of that entry), ``reset`` (order of the latest non-object
-    entry, or null) and ``first`` (order of first appearance, used for key
-    order); orders arrive as flat fields (page, position[, index]).  A node
-    is kept when its latest entry is newer than every non-object entry of
-    its ancestors: an ancestor replaced by a plain value discards older
+PATH_SEP = "\u0001"
+
+
+def assemble_nodes(paths, kinds, values, lp, lq, rp, rq, fp, fq, fi) -> str:
+    """Build the merged document from per-path reduced nodes (parallel arrays).
+
+    Per node: its key path (keys joined by ``PATH_SEP``), the winning (latest)
+    entry (kind, value), ``last`` = (lp, lq) order of that entry, ``reset`` =
+    (rp, rq) order of the latest non-object entry (null when none) and
+    ``first`` = (fp, fq, fi) order of first appearance, used for key order.
+    A node is kept when its latest entry is newer than every non-object entry
+    of its ancestors: an ancestor replaced by a plain value discards older
     children.
     """
-    rows = []
+    n = len(paths)
+    split = [tuple(p.split(PATH_SEP)) for p in paths]
     resets = {}
-    for node in nodes:
-        path = tuple(node["path"])
-        reset = (node["rp"], node["rq"]) if node["rp"] is not None else ()
-        resets[path] = reset
-        rows.append((path, node["kind"], node["value"], (node["lp"], node["lq"]),
-                     (node["fp"], node["fq"], node["fi"])))
+    for i in range(n):
+        resets[split[i]] = (rp[i], rq[i]) if rp[i] is not None and rp[i] == rp[i] else ()
     kept = []
-    for path, kind, value, last, first in rows:
+    for i in range(n):
+        path = split[i]
         cut = ()
         for depth in range(1, len(path)):
             ancestor = resets.get(path[:depth], ())
             if ancestor > cut:
                 cut = ancestor
-        if last > cut:
-            kept.append((path, kind, value, first))
-    kept.sort(key=lambda row: (len(row[0]), row[3]))
+        if (lp[i], lq[i]) > cut:
+            kept.append((len(path), (fp[i], fq[i], fi[i]), path, kinds[i], values[i]))
+    kept.sort(key=lambda row: (row[0], row[1]))
     root: dict = {}
     objects = {(): root}
-    for path, kind, value, _ in kept:
+    for _, _, path, kind, value in kept:
         parent = objects.get(path[:-1])
         if parent is None:
             continue
@@ -194,10 +195,20 @@ def json_nodes(bodies: pd.Series) -> pd.Series:
     return bodies.map(_nodes_of)
 
 
+def _int_or_none(values):
+    return [None if v is None or v != v else int(v) for v in values]
+
+
 @F.pandas_udf(T.StringType())
-def assemble_json(node_lists: pd.Series) -> pd.Series:
-    """Arrow-batched assembly of merged documents from reduced nodes."""
-    return node_lists.map(assemble_nodes)
+def assemble_json(paths: pd.Series, kinds: pd.Series, values: pd.Series, lp: pd.Series, lq: pd.Series,
+                  rp: pd.Series, rq: pd.Series, fp: pd.Series, fq: pd.Series, fi: pd.Series) -> pd.Series:
+    """Arrow-batched assembly of merged documents from reduced nodes (parallel arrays per key)."""
+    out = []
+    for row in zip(paths, kinds, values, lp, lq, rp, rq, fp, fq, fi):
+        p, k, v, a, b, c, d, e, f, g = row
+        out.append(assemble_nodes(list(p), list(k), list(v), a.tolist(), b.tolist(), _int_or_none(c),
+                                  _int_or_none(d), e.tolist(), f.tolist(), g.tolist()))
+    return pd.Series(out)
 
 
 def version_nodes(versions, key: str, order: Column, body: str = "body"):
@@ -226,15 +237,23 @@ def reduce_nodes(nodes, key: str):
         F.min("first").alias("first"))
 
 
+_NODE_FIELDS = ("p", "k", "v", "lp", "lq", "rp", "rq", "fp", "fq", "fi")
+
+
 def assemble_documents(reduced, key: str):
-    """One merged document per key from its reduced nodes (bounded by document width)."""
+    """One merged document per key from its reduced nodes (bounded by document width).
+
+    The nodes of a key travel to Python as parallel primitive arrays, which
+    Arrow converts far more cheaply than arrays of nested structs.
+    """
     per_key = reduced.groupBy(key).agg(F.collect_list(F.struct(
-        "path", F.col("win.kind").alias("kind"), F.col("win.value").alias("value"),
-        F.col("last.page_no").alias("lp"), F.col("last.position").alias("lq"),
-        F.col("reset.page_no").alias("rp"), F.col("reset.position").alias("rq"),
-        F.col("first.o.page_no").alias("fp"), F.col("first.o.position").alias("fq"),
-        F.col("first.i").alias("fi"))).alias("nodes"))
-    return per_key.select(key, assemble_json("nodes").alias("doc"))
+        F.array_join("path", PATH_SEP).alias("p"), F.col("win.kind").alias("k"), F.col("win.value").alias("v"),
+        F.col("last.page_no").alias("lp"), F.col("last.position").cast("long").alias("lq"),
+        F.col("reset.page_no").alias("rp"), F.col("reset.position").cast("long").alias("rq"),
+        F.col("first.o.page_no").alias("fp"), F.col("first.o.position").cast("long").alias("fq"),
+        F.col("first.i").cast("long").alias("fi"))).alias("nodes"))
+    arrays = [F.col("nodes").getField(f) for f in _NODE_FIELDS]
+    return per_key.select(key, assemble_json(*arrays).alias("doc"))
 
 
 def merge_versions(versions, key: str, order: Column, body: str = "body"):

@@ -131,3 +131,42 @@ def project_vertices(vertices: Column) -> Column:
         lon, lat = lambert2008_to_wgs84(v[0], v[1])
         return F.when(F.size(v) >= 3, F.array(lon, lat, v[2])).otherwise(F.array(lon, lat))
     return F.transform(vertices, one)
+
+
+_GEOJSON_TYPES = {
+    "POINT": "Point", "LINESTRING": "LineString", "POLYGON": "Polygon",
+    "MULTIPOINT": "MultiPoint", "MULTILINESTRING": "MultiLineString", "MULTIPOLYGON": "MultiPolygon",
+}
+_SHAPE = r"(?i)^\s*(MULTIPOLYGON|MULTILINESTRING|MULTIPOINT|POLYGON|LINESTRING|POINT)\s*(?:Z|M|ZM)?\s*(\(.*\))\s*$"
+
+
+def _project_text_vertex(v: Column) -> Column:
+    """'x y [z]' text -> '[lon,lat(,z)]' JSON text."""
+    nums = F.transform(F.split(F.trim(v), r"\s+"), lambda c: c.cast("double"))
+    lon, lat = lambert2008_to_wgs84(F.get(nums, 0), F.get(nums, 1))
+    parts = F.when(F.size(nums) >= 3, F.array(lon, lat, F.get(nums, 2))).otherwise(F.array(lon, lat))
+    return F.to_json(parts)
+
+
+def wkt_to_geojson(wkt: Column) -> Column:
+    """GeoJSON text of a WKT geometry in EPSG:3812, projected to WGS84 (null when not WKT).
+
+    Points, line strings, polygons and their multi-forms: the nesting of the
+    WKT parentheses is kept and every 'x y [z]' vertex becomes [lon, lat(, z)].
+    """
+    body = strip_srid(wkt)
+    kind = F.upper(F.regexp_extract(body, _SHAPE, 1))
+    coords = F.regexp_extract(body, _SHAPE, 2)
+    # MULTIPOINT may wrap each point in its own parentheses: GeoJSON lists bare positions
+    coords = F.when(kind == "MULTIPOINT", F.regexp_replace(coords, r"\(\s*([^(),]+?)\s*\)", "$1")).otherwise(coords)
+    # vertices are the runs of numbers between brackets and commas
+    vertex = r"[-+0-9.eE]+(?:\s+[-+0-9.eE]+)+"
+    tokens = F.regexp_extract_all(coords, F.lit(rf"({vertex}|\(|\)|,)"), 1)
+    pieces = F.transform(tokens, lambda t: F.when(t == "(", F.lit("[")).when(t == ")", F.lit("]"))
+                         .when(t == ",", F.lit(",")).otherwise(_project_text_vertex(t)))
+    text = F.array_join(pieces, "")
+    # a WKT POINT keeps one pair of parentheses that GeoJSON does not have
+    inner = F.when(kind == "POINT", F.regexp_replace(text, r"^\[(.*)\]$", "$1")).otherwise(text)
+    type_name = F.coalesce(*[F.when(kind == k, F.lit(v)) for k, v in _GEOJSON_TYPES.items()])
+    return F.when(type_name.isNotNull(), F.concat(F.lit('{"type":"'), type_name, F.lit('","coordinates":'),
+                                                  inner, F.lit("}")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assetweave.operators import assets as A
 from assetweave.operators import dimensions as D
 from assetweave.operators import relations as R
-from assetweave.session import scratch_path
+from assetweave.session import apply_job_settings, scratch_path, ship_package
 from assetweave.sources.tables import read_table
 
 # Session setting that turns the per-register checkpoint of merged assets off.
@@ -44,6 +44,8 @@ class Register:
     """Lazy access to the tables and derived vertex / edge frames of a folder."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of=None, materialize: bool | None = None):
+        ship_package(spark)
+        apply_job_settings(spark)
         self.spark = spark
         self.folder = folder
         self.as_of = as_of or _dt.datetime.now(_dt.timezone.utc)

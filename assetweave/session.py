@@ -41,20 +41,25 @@ def apply_job_settings(spark: SparkSession) -> None:
         spark.conf.set(key, BASE_CONF[key])
 
 
+_LOCAL_CHECKPOINT_DIRS: dict = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder of the cluster.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when the setting is
-    absent (a local run or a test) a fresh folder is made and recorded.
+    The cluster names it in ``spark.checkpoint.dir`` (or on the Spark context);
+    only when neither is set (a local run or a test) a fresh folder is made
+    for this application and registered on the context.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="assetweave-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        current = _LOCAL_CHECKPOINT_DIRS.get(sc.applicationId)
+        if current is None:
+            current = tempfile.mkdtemp(prefix="assetweave-ckpt-")
+            _LOCAL_CHECKPOINT_DIRS[sc.applicationId] = current
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 

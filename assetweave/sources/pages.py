@@ -13,6 +13,18 @@ from pyspark.sql import types as T
 from assetweave.operators.joins import guarded_broadcast
 
 PAGE_FIELDS = "struct<`from`: bigint, size: bigint, totalCount: bigint, data: array<string>>"
+GRAPH_FIELDS = "struct<`@graph`: array<string>>"
+
+
+def read_graph_pages(pages: DataFrame, text: str = "value", keep: tuple = ()) -> DataFrame:
+    """One record per ``@graph`` element of landed cursor pages (JSON-LD).
+
+    A page without the list (or with null) yields no records.  Each record is
+    the element's JSON text, with its place in the page; ``keep`` names page
+    columns (e.g. page number, cursor) carried along.
+    """
+    graph = F.from_json(F.col(text), GRAPH_FIELDS).getField("@graph")
+    return pages.select(*keep, F.posexplode(graph).alias("position", "body"))
 
 
 def read_offset_pages(pages: DataFrame, text: str = "value") -> DataFrame:

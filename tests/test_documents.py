@@ -1,7 +1,14 @@
 import json
 
-from assetweave.functions.documents import (assemble_nodes, document_nodes, flatten_document, normalize_document,
+from assetweave.functions.documents import (PATH_SEP, document_nodes, flatten_document, normalize_document,
                                             offending_keys)
+from assetweave.functions.documents import assemble_nodes as _assemble
+
+
+def assemble_nodes(nodes):
+    cols = {k: [n[k] for n in nodes] for k in ("kind", "value", "lp", "lq", "rp", "rq", "fp", "fq", "fi")}
+    return _assemble([PATH_SEP.join(n["path"]) for n in nodes], cols["kind"], cols["value"], cols["lp"], cols["lq"],
+                     cols["rp"], cols["rq"], cols["fp"], cols["fq"], cols["fi"])
 
 
 def test_top_level_keys_move_into_namespace_buckets():
