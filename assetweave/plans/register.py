@@ -22,7 +22,7 @@ from assetweave.sources.tables import read_table
 MATERIALIZE_CONF = "assetweave.materialize.assets"
 
 
-_STORED_ASSETS: dict = {}
+_STORED: dict = {}
 
 
 def source_fingerprint(spark: SparkSession, folder: str, tables) -> tuple:
@@ -80,36 +80,45 @@ class Register:
     def asset_records(self) -> DataFrame:
         return self.table("asset_records")
 
-    @cached_property
-    def assets(self) -> DataFrame:
-        """Merged current assets.
-
-        Like a register loaded once and then queried by every report, the
-        merge runs once per session and source snapshot: its result is written
-        as a Parquet table below the shared checkpoint folder and later
-        registers of the same session read it (with column pruning).  The
-        snapshot fingerprint (sizes and modification times of the source
-        files) makes a changed source load afresh.
+    def _stored(self, name: str, build, sources) -> DataFrame:
+        """``build()`` written once per session and source snapshot, then read back.
+
+        Like a register loaded once and queried by every report: the first use
+        in a session writes the frame as a Parquet table below the shared
+        checkpoint folder, later registers of the same session read it (with
+        column pruning).  The fingerprint (sizes and modification times of the
+        source files) makes a changed source load afresh.
         """
-        df = A.load_assets(self.asset_records, self.asset_types, self.managers)
+        df = build()
         if not self.materialize:
             return df
-        key = (self.spark.sparkContext.applicationId, self.folder,
-               source_fingerprint(self.spark, self.folder, ("asset_records", "asset_types", "managers")))
-        path = _STORED_ASSETS.get(key)
+        key = (self.spark.sparkContext.applicationId, self.folder, name,
+               source_fingerprint(self.spark, self.folder, sources))
+        path = _STORED.get(key)
         if path is None:
-            path = scratch_path(self.spark, f"assets-{uuid.uuid4().hex[:12]}")
+            path = scratch_path(self.spark, f"{name}-{uuid.uuid4().hex[:12]}")
             df.write.parquet(path)
-            _STORED_ASSETS[key] = path
+            _STORED[key] = path
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def assets(self) -> DataFrame:
+        """Merged current assets (stored once per session and source snapshot)."""
+        return self._stored("assets", lambda: A.load_assets(self.asset_records, self.asset_types, self.managers),
+                            ("asset_records", "asset_types", "managers"))
+
     @cached_property
     def edges(self) -> DataFrame:
-        return R.load_asset_relations(self.table("relation_records"), self.relation_types)
+        """Current asset relations (stored once per session and source snapshot)."""
+        return self._stored("asset_relations",
+                            lambda: R.load_asset_relations(self.table("relation_records"), self.relation_types),
+                            ("relation_records", "relation_types"))
 
     @cached_property
     def party_edges(self) -> DataFrame:
-        return R.load_party_relations(self.table("party_relation_records"))
+        """Current party relations (stored once per session and source snapshot)."""
+        return self._stored("party_relations", lambda: R.load_party_relations(self.table("party_relation_records")),
+                            ("party_relation_records",))
 
     @cached_property
     def parties(self) -> DataFrame:
