@@ -125,12 +125,28 @@ def linestring_vertices(wkt: Column) -> tuple[Column, Column]:
     return is_line, F.when(is_line, vertices)
 
 
-def project_vertices(vertices: Column) -> Column:
-    """Project [x, y(, z)] vertices to [lon, lat(, z)]."""
-    def one(v):
-        lon, lat = lambert2008_to_wgs84(v[0], v[1])
-        return F.when(F.size(v) >= 3, F.array(lon, lat, v[2])).otherwise(F.array(lon, lat))
-    return F.transform(vertices, one)
+def with_projected_vertices(df: DataFrame, vertices: str, out: str) -> DataFrame:
+    """Project an ``array<array<double>>`` column of [x, y(, z)] vertices to [lon, lat(, z)].
+
+    Staged like ``with_wgs84``: each step is its own ``transform`` over
+    struct fields, so no vertex expression is repeated.
+    """
+    def offsets(v):
+        return F.struct(v.alias("v"), (v[0] - F.lit(FALSE_EASTING)).alias("dx"),
+                        (F.lit(_RHO0) - (v[1] - F.lit(FALSE_NORTHING))).alias("dy"))
+
+    def radius(p):
+        return F.struct(p["v"].alias("v"), p["dx"].alias("dx"), p["dy"].alias("dy"),
+                        F.pow(F.sqrt(p["dx"] * p["dx"] + p["dy"] * p["dy"]) / F.lit(GRS80_A * _FF),
+                              F.lit(1.0 / _N)).alias("t"))
+
+    def lonlat(p):
+        lon = F.degrees(F.atan2(p["dx"], p["dy"]) / F.lit(_N)) + F.lit(LON_0)
+        return F.when(p.isNotNull(), F.concat(F.array(lon, _latitude(p["t"])), F.slice(p["v"], 3, 1)))
+
+    staged = df.withColumn("_pv1", F.transform(F.col(vertices), lambda v: F.when(v.isNotNull(), offsets(v))))
+    staged = staged.withColumn("_pv2", F.transform("_pv1", lambda p: F.when(p.isNotNull(), radius(p))))
+    return staged.withColumn(out, F.transform("_pv2", lonlat)).drop("_pv1", "_pv2")
 
 
 _GEOJSON_TYPES = {
@@ -138,35 +154,35 @@ _GEOJSON_TYPES = {
     "MULTIPOINT": "MultiPoint", "MULTILINESTRING": "MultiLineString", "MULTIPOLYGON": "MultiPolygon",
 }
 _SHAPE = r"(?i)^\s*(MULTIPOLYGON|MULTILINESTRING|MULTIPOINT|POLYGON|LINESTRING|POINT)\s*(?:Z|M|ZM)?\s*(\(.*\))\s*$"
+_VERTEX = r"[-+0-9.eE]+(?:\s+[-+0-9.eE]+)+"
 
 
-def _project_text_vertex(v: Column) -> Column:
-    """'x y [z]' text -> '[lon,lat(,z)]' JSON text."""
-    nums = F.transform(F.split(F.trim(v), r"\s+"), lambda c: c.cast("double"))
-    lon, lat = lambert2008_to_wgs84(F.get(nums, 0), F.get(nums, 1))
-    parts = F.when(F.size(nums) >= 3, F.array(lon, lat, F.get(nums, 2))).otherwise(F.array(lon, lat))
-    return F.to_json(parts)
-
-
-def wkt_to_geojson(wkt: Column) -> Column:
-    """GeoJSON text of a WKT geometry in EPSG:3812, projected to WGS84 (null when not WKT).
+def with_geojson(df: DataFrame, wkt: str, out: str) -> DataFrame:
+    """Add GeoJSON text of a WKT geometry column in EPSG:3812, projected to WGS84.
 
     Points, line strings, polygons and their multi-forms: the nesting of the
     WKT parentheses is kept and every 'x y [z]' vertex becomes [lon, lat(, z)].
+    Other text gives null.
     """
-    body = strip_srid(wkt)
-    kind = F.upper(F.regexp_extract(body, _SHAPE, 1))
-    coords = F.regexp_extract(body, _SHAPE, 2)
+    body = strip_srid(F.col(wkt))
+    staged = df.withColumns({"_gj_kind": F.upper(F.regexp_extract(body, _SHAPE, 1)),
+                             "_gj_coords": F.regexp_extract(body, _SHAPE, 2)})
     # MULTIPOINT may wrap each point in its own parentheses: GeoJSON lists bare positions
-    coords = F.when(kind == "MULTIPOINT", F.regexp_replace(coords, r"\(\s*([^(),]+?)\s*\)", "$1")).otherwise(coords)
-    # vertices are the runs of numbers between brackets and commas
-    vertex = r"[-+0-9.eE]+(?:\s+[-+0-9.eE]+)+"
-    tokens = F.regexp_extract_all(coords, F.lit(rf"({vertex}|\(|\)|,)"), 1)
-    pieces = F.transform(tokens, lambda t: F.when(t == "(", F.lit("[")).when(t == ")", F.lit("]"))
-                         .when(t == ",", F.lit(",")).otherwise(_project_text_vertex(t)))
+    coords = F.when(F.col("_gj_kind") == "MULTIPOINT",
+                    F.regexp_replace("_gj_coords", r"\(\s*([^(),]+?)\s*\)", "$1")).otherwise(F.col("_gj_coords"))
+    tokens = F.regexp_extract_all(coords, F.lit(rf"({_VERTEX}|\(|\)|,)"), 1)
+    staged = staged.withColumn("_gj_tokens", tokens)
+    staged = staged.withColumn("_gj_xyz", F.transform("_gj_tokens", lambda t: F.when(
+        ~t.isin("(", ")", ","), F.transform(F.split(F.trim(t), r"\s+"), lambda c: c.cast("double")))))
+    staged = with_projected_vertices(staged, "_gj_xyz", "_gj_lonlat")
+    pieces = F.transform(F.arrays_zip(F.col("_gj_tokens").alias("t"), F.col("_gj_lonlat").alias("p")), lambda z: (
+        F.when(z["t"] == "(", F.lit("[")).when(z["t"] == ")", F.lit("]")).when(z["t"] == ",", F.lit(","))
+        .otherwise(F.to_json(z["p"]))))
     text = F.array_join(pieces, "")
+    kind = F.col("_gj_kind")
     # a WKT POINT keeps one pair of parentheses that GeoJSON does not have
     inner = F.when(kind == "POINT", F.regexp_replace(text, r"^\[(.*)\]$", "$1")).otherwise(text)
     type_name = F.coalesce(*[F.when(kind == k, F.lit(v)) for k, v in _GEOJSON_TYPES.items()])
-    return F.when(type_name.isNotNull(), F.concat(F.lit('{"type":"'), type_name, F.lit('","coordinates":'),
-                                                  inner, F.lit("}")))
+    geo = F.when(type_name.isNotNull(), F.concat(F.lit('{"type":"'), type_name, F.lit('","coordinates":'), inner,
+                                                 F.lit("}")))
+    return staged.withColumn(out, geo).drop("_gj_kind", "_gj_coords", "_gj_tokens", "_gj_xyz", "_gj_lonlat")

@@ -101,7 +101,11 @@ def full_load(spark: SparkSession, folder: str, out: str, as_of=None,
     for name, build in _steps(reg, out):
         if name not in done:
             path = os.path.join(out, name)
-            build().write.mode("overwrite").parquet(path)
+            table = build()
+            writer = table.write.mode("overwrite")
+            if name == "derive_typed_edges":
+                writer = writer.partitionBy("edge_type")
+            writer.parquet(path)
             done[name] = spark.read.parquet(path).count()
             log.save(done)
         if name == fail_after:
@@ -175,3 +179,106 @@ def flatten_frame(df: DataFrame) -> DataFrame:
 def export_query(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
     """Run a parameterised SQL query over the given frames and flatten its result."""
     return flatten_frame(spark.sql(sql, args or {}, **tables))
+
+
+def write_report(report: DataFrame, pivot: DataFrame, out: str) -> DataFrame:
+    """Write the routed sheets (one folder per sheet) and the compliance pivot next to them.
+
+    Returns the row count per written sheet.
+    """
+    counts = write_routed(report, os.path.join(out, "sheets"))
+    pivot.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "pivot"))
+    return counts
+
+
+def quarantine_feed(records: DataFrame, reasons: DataFrame, out: str) -> DataFrame:
+    """Split a feed: failing rows with their reason to ``out/quarantine``, passing rows to ``out/accepted``.
+
+    ``reasons`` holds (page_no, position, reason) of failing rows.  Replayed
+    copies share their page and position and so share their verdict.
+    Returns the row count per reason.
+    """
+    failing = reasons.select("page_no", "position", "reason").distinct()
+    records.join(failing, ["page_no", "position"], "inner").write.mode("overwrite").parquet(
+        os.path.join(out, "quarantine"))
+    records.join(failing, ["page_no", "position"], "left_anti").write.mode("overwrite").parquet(
+        os.path.join(out, "accepted"))
+    stored = records.sparkSession.read.parquet(os.path.join(out, "quarantine"))
+    return stored.groupBy("reason").agg(F.count("*").alias("rows"))
+
+
+def refresh_type_flags(stored: DataFrame | None, fresh: DataFrame, out: str, mark: str | None = None) -> DataFrame:
+    """Write the asset type dimension, patching only the two feature flags of stored rows.
+
+    Rows whose uuid sorts before ``mark`` were handled by an earlier, stopped
+    run and are left as stored; other stored rows get the fresh flags; new
+    types are inserted whole.
+    """
+    from assetweave.operators.tables import insert_if_absent, update_by_key
+
+    todo = fresh if mark is None else fresh.filter(F.col("uuid") >= F.lit(mark))
+    if stored is None:
+        result = todo
+    else:
+        patched = update_by_key(stored, todo.select("type_key", "vplan_kenmerk", "aansluitpunt_kenmerk"), "type_key",
+                                ["vplan_kenmerk", "aansluitpunt_kenmerk"])
+        result = insert_if_absent(patched, todo, "type_key")
+    result.write.mode("overwrite").parquet(out)
+    return result.sparkSession.read.parquet(out)
+
+
+def load_plan_links_resumable(spark: SparkSession, links: DataFrame, eligible: DataFrame, out: str,
+                              chunks: int = 4, stop_after: int | None = None) -> DataFrame:
+    """Insert-only plan-link load in key-ordered chunks with a saved progress mark.
+
+    Eligible asset keys are cut into ``chunks`` key ranges (range partitioning,
+    no driver-side key list).  After each range is written the next range's
+    first key is saved; a rerun resumes at keys at or after the saved mark.
+    ``stop_after`` stops after that many ranges (used to exercise resumes).
+    """
+    from assetweave.operators.plan_links import plan_links, resume_after
+
+    log = StepLog(spark, out)
+    state = log.load()
+    bounds = (eligible.select("asset_key").distinct().repartitionByRange(chunks, "asset_key")
+              .groupBy(F.spark_partition_id().alias("part")).agg(F.min("asset_key").alias("lo"))
+              .orderBy("lo").collect())
+    starts = [r.lo for r in bounds]
+    mark = state.get("mark")
+    ranges = 0
+    for i, lo in enumerate(starts):
+        if state.get("finished") or (mark is not None and lo < mark):
+            continue
+        hi = starts[i + 1] if i + 1 < len(starts) else None
+        todo = resume_after(eligible, lo).select("asset_key")
+        if hi is not None:
+            todo = todo.filter(F.col("asset_key") < F.lit(hi))
+        plan_links(links, todo).write.mode("append").parquet(os.path.join(out, "links"))
+        state["mark"] = hi
+        state["finished"] = hi is None
+        log.save(state)
+        ranges += 1
+        if stop_after is not None and ranges >= stop_after:
+            raise RuntimeError(f"run stopped before key {hi}")
+    stored = spark.read.parquet(os.path.join(out, "links"))
+    return stored.dropDuplicates(["vplankoppeling_uuid"])
+
+
+def write_catalog(catalog: DataFrame, out: str) -> DataFrame:
+    """Write the structure catalogue as one JSON document per structure."""
+    catalog.write.mode("overwrite").json(out)
+    return catalog.sparkSession.read.schema(catalog.schema).json(out)
+
+
+def replace_assets(assets: DataFrame, pattern: str, out: str) -> DataFrame:
+    """Write the asset table without the rows whose name matches a case-insensitive LIKE pattern."""
+    from assetweave.operators.filters import delete_like
+
+    delete_like(assets, pattern).write.mode("overwrite").parquet(out)
+    return assets.sparkSession.read.parquet(out)
+
+
+def write_typed_edges(edges: DataFrame, out: str) -> DataFrame:
+    """Write one edge set per type (``edge_type=<name>`` folders), replacing the previous sets."""
+    edges.write.mode("overwrite").partitionBy("edge_type").parquet(out)
+    return edges.sparkSession.read.parquet(out)

@@ -15,7 +15,7 @@ import uuid
 
 from assetweave.functions import clock as C
 from assetweave.functions.documents import normalize_json
-from assetweave.functions.geometry import linestring_vertices, project_vertices
+from assetweave.functions.geometry import linestring_vertices, with_geojson, with_projected_vertices
 from assetweave.functions.uris import short_uri as short_uri_of
 from assetweave.operators import assets as A
 from assetweave.operators import details as DT
@@ -337,8 +337,9 @@ def reproject_points(spark: SparkSession, folder: str) -> DataFrame:
 def reproject_geometries(spark: SparkSession, folder: str) -> DataFrame:
     geoms = pick_geometry(spark, folder)
     is_line, vertices = linestring_vertices(F.col("wkt"))
-    return geoms.filter(is_line).select("asset_key", F.lit("LineString").alias("geometry_type"),
-                                        project_vertices(vertices).alias("coordinates"))
+    lines = geoms.filter(is_line).select("asset_key", vertices.alias("xyz"))
+    return with_projected_vertices(lines, "xyz", "coordinates").select(
+        "asset_key", F.lit("LineString").alias("geometry_type"), "coordinates")
 
 
 def _fetch_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,3 +493,17 @@ def write_report_by_group(spark: SparkSession, folder: str, out: str | None = No
 def full_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, f"full-load-{uuid.uuid4().hex[:12]}")
     return J.full_load(spark, folder, out)
+
+
+# -- added queries ---------------------------------------------------------------------------
+
+def asset_geojson(spark: SparkSession, folder: str) -> DataFrame:
+    """GeoJSON (WGS84) of every current asset's chosen geometry: points, lines, polygons and multi-forms."""
+    geoms = pick_geometry(spark, folder).filter(F.col("wkt").isNotNull())
+    return with_geojson(geoms, "wkt", "geojson").select("asset_key", "source", "geojson")
+
+
+def unknown_relation_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Relation versions dropped because their type URI is not in the relation type listing, per URI."""
+    reg = Register(spark, folder)
+    return R.unknown_relation_types(reg.table("relation_records"), reg.relation_types)

@@ -51,7 +51,7 @@ def test_graph_pages(spark):
 ])
 def test_wkt_to_geojson(spark, wkt, kind, depth):
     df = spark.createDataFrame([(wkt,)], "wkt string")
-    geo = json.loads(df.select(G.wkt_to_geojson(F.col("wkt"))).first()[0])
+    geo = json.loads(G.with_geojson(df, "wkt", "g").first().g)
     assert geo["type"] == kind
     c = geo["coordinates"]
     for _ in range(depth):
