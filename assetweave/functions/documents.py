@@ -115,20 +115,6 @@ def document_nodes(doc: dict) -> list[dict]:
     return nodes
 
 
-def _order(value) -> tuple:
-    """Flatten a (possibly nested) struct value into a comparable tuple."""
-    if value is None:
-        return ()
-    items = value.values() if isinstance(value, dict) else value
-    flat: list = []
-    for item in items:
-        if isinstance(item, (dict, tuple, list)):
-            flat.extend(_order(item))
-        else:
-            flat.append(item)
-    return tuple(flat)
-
-
 PATH_SEP = "\u0001"
 
 

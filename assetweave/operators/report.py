@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assetweave.functions.dates import as_date, iso_date
 from assetweave.functions.text import strip_ws
 from assetweave.operators.assets import BOARD_TYPE
-from assetweave.operators.inspections import (CATEGORIES, DEFAULT_CUTOFF, active_contract_numbers,
+from assetweave.operators.inspections import (DEFAULT_CUTOFF, active_contract_numbers,
                                               asset_role_agents, category, latest_inspection)
 from assetweave.operators.joins import guarded_broadcast
 
