@@ -23,6 +23,7 @@ MATERIALIZE_CONF = "assetweave.materialize.assets"
 
 
 _STORED: dict = {}
+_SCANS: dict = {}
 
 
 def source_fingerprint(spark: SparkSession, folder: str, tables) -> tuple:
@@ -54,7 +55,14 @@ class Register:
         self.materialize = materialize
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """A landed table; the scan is reused within a session while its files are unchanged."""
+        key = (self.spark.sparkContext.applicationId, self.folder, name,
+               source_fingerprint(self.spark, self.folder, (name,)))
+        df = _SCANS.get(key)
+        if df is None:
+            df = read_table(self.spark, self.folder, name)
+            _SCANS[key] = df
+        return df
 
     @cached_property
     def asset_types(self) -> DataFrame:
@@ -89,17 +97,17 @@ class Register:
         column pruning).  The fingerprint (sizes and modification times of the
         source files) makes a changed source load afresh.
         """
-        df = build()
         if not self.materialize:
-            return df
+            return build()
         key = (self.spark.sparkContext.applicationId, self.folder, name,
                source_fingerprint(self.spark, self.folder, sources))
-        path = _STORED.get(key)
-        if path is None:
+        stored = _STORED.get(key)
+        if stored is None:
             path = scratch_path(self.spark, f"{name}-{uuid.uuid4().hex[:12]}")
-            df.write.parquet(path)
-            _STORED[key] = path
-        return self.spark.read.parquet(path)
+            build().write.parquet(path)
+            stored = self.spark.read.parquet(path)
+            _STORED[key] = stored
+        return stored
 
     @cached_property
     def assets(self) -> DataFrame:
