@@ -104,3 +104,57 @@ def test_inspection_details_rows(spark, odd, graph):
     assert len(rows) == sum(len(v) for v in found.values()) + len(boards - set(found))
     assert {(r.uuid, r.inspection_key) for r in rows} == (
         {(b, i) for b, v in found.items() for i in v} | {(b, None) for b in boards - set(found)})
+
+
+def _category(datum, result):
+    import datetime as dt
+    import re
+    d = None
+    if datum and re.fullmatch(r"\d{4}-\d{2}-\d{2}", datum):
+        try:
+            d = dt.date.fromisoformat(datum)
+        except ValueError:
+            d = None
+    r = (result or "").strip().lower()
+    if "niet gekend" in r or r == "geen keuring":
+        r = ""
+    nc = ("niet-conform" in r or "niet conform" in r or "inbreuk" in r or r.startswith("niet-")
+          or ("niet" in r and "conform" in r))
+    if d is None:
+        return "geen keuring"
+    if d <= dt.date(2021, 1, 1):
+        return ("vervallen keuring, niet conform" if nc else
+                "vervallen keuring, conform" if "conform" in r else "geen keuring")
+    return ("niet-conform met inbreuken" if nc else "conform met opmerkingen" if "opmerk" in r else
+            "conform" if "conform" in r else "geen keuring")
+
+
+def test_report_rows_restated(spark, odd, graph):
+    assets, _, _, _, _ = graph
+    groups = {}
+    for r in sorted(brute.rows(odd, "supervision_groups"), key=lambda r: r["uuid"]):
+        groups[r["uuid"][:8]] = r["naam"]
+    latest = {r.asset_key: r for r in q.latest_inspection(spark, odd).collect()}
+    roles = {r.asset_key: r for r in q.asset_role_agents(spark, odd).collect()}
+    numbers = {r.asset_key: r.actief_bestekken for r in q.active_contract_numbers(spark, odd).collect()}
+    targets = {t.lower(): t for t in ("EW-Noord A", "EW-Zuid A", "EW-Oost A", "EW-West A", "Tunnels Oost")}
+    report = {r.uuid: r for r in q.inspection_report(spark, odd).collect()}
+    assert set(report) == set(latest)
+    for key, row in report.items():
+        doc = assets[key]
+        gid = ((doc.get("tz") or {}).get("Toezicht_toezichtgroep") or {}).get("DtcToezichtGroep_id")
+        agent_group = roles[key].toezichtsgroep_agent_name
+        group = groups.get(gid[:8]) if gid else None
+        group = group if group is not None else (agent_group if agent_group is not None else "UNKNOWN")
+        assert row.toezichtgroep == group
+        assert row.category == _category(latest[key].datum_laatste_keuring, latest[key].resultaat_keuring)
+        assert row.actief_bestekken == numbers[key]
+        resolved = group if group.strip().upper() != "UNKNOWN" else (
+            agent_group or roles[key].toezichter_agent_name or None)
+        k = (resolved or "").strip()
+        canonical = "Andere" if not k else ("Tunnels Oost" if k.lower() == "tunnels oost team"
+                                            else targets.get(k.lower(), "Andere"))
+        excluded = (str(row.toestand).lower() in ("verwijderd", "overgedragen") or group == "Onbekend team"
+                    or (group == "UNKNOWN" and "DN/2017/X05" in (numbers[key] or "").split("|")))
+        assert row.excluded == excluded
+        assert row.sheet == ("Niet meegenomen" if excluded else canonical)
