@@ -1,18 +1,23 @@
 """Restartable file-stream loads of the asset and relation feeds.
 
 Each load reads landed feed files with ``readStream`` and processes every
-available file with ``trigger(availableNow=True)``.  ``foreachBatch`` merges
-the micro-batch into the stored state and writes a new snapshot named after
-the batch id, then records it as the current one; Spark saves the stream
-position (its commit log) only after the batch function returns.  A restart
-therefore resumes after the last finished batch, and a replayed batch id
-rewrites the same snapshot, so replays change nothing.
-
-The stored state is mergeable, so the final table does not depend on batch
-boundaries or on the order in which versions arrive:
-
-* assets keep their reduced document nodes (see ``functions.documents``);
+available file with ``trigger(availableNow=True)``.  ``foreachBatch`` reduces
+the micro-batch and writes it as a delta folder named after the batch id;
+Spark saves the stream position (its commit log) only after the batch
+function returns.  A restart therefore resumes after the last finished
+batch, and a replayed batch id rewrites the same delta, so replays change
+nothing.
+
+The stored state is mergeable, so the table does not depend on batch
+boundaries or on the order in which versions arrive, and a batch never
+rereads or rewrites what earlier batches stored (cost per batch grows with
+the batch, not with the table):
+
+* assets keep reduced document nodes (see ``functions.documents``);
 * edges keep the latest version per edge key (a ``max_by`` on feed order).
+
+Readers reduce the base and the deltas together; ``compact_state`` folds the
+deltas written so far into a new base.
 """
 
 from __future__ import annotations
@@ -29,53 +34,91 @@ from assetweave.operators.assets import assets_from_documents, known_type_versio
 from assetweave.operators.joins import feed_order
 
 FEED_SCHEMA = "page_no bigint, position int, cursor string, fetched_at timestamp, body string"
-CURRENT = "_current.json"
+MANIFEST = "_base.json"
+DELTAS = "delta"
 
 
-def _current_snapshot(spark: SparkSession, state_dir: str) -> str | None:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, CURRENT))
-    fs = path.getFileSystem(conf)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _read_manifest(spark: SparkSession, state_dir: str) -> dict:
+    path, fs = _fs_path(spark, os.path.join(state_dir, MANIFEST))
     if not fs.exists(path):
-        return None
+        return {}
+    jvm = spark.sparkContext._jvm
     stream = fs.open(path)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = reader.readLine()
+        return json.loads(reader.readLine() or "{}")
     finally:
         stream.close()
-    return json.loads(text)["snapshot"]
 
 
-def _set_current(spark: SparkSession, state_dir: str, snapshot: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, CURRENT))
-    fs = path.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, f"{CURRENT}.tmp"))
+def _write_manifest(spark: SparkSession, state_dir: str, manifest: dict) -> None:
+    path, fs = _fs_path(spark, os.path.join(state_dir, MANIFEST))
+    tmp, _ = _fs_path(spark, os.path.join(state_dir, f"{MANIFEST}.{uuid.uuid4().hex[:8]}.tmp"))
     out = fs.create(tmp, True)
     try:
-        out.write(bytearray(json.dumps({"snapshot": snapshot}).encode("utf-8")))
+        out.write(bytearray(json.dumps(manifest).encode("utf-8")))
     finally:
         out.close()
     fs.delete(path, False)
     fs.rename(tmp, path)
 
 
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The current stored state table, or None before the first batch."""
-    snap = _current_snapshot(spark, state_dir)
-    return None if snap is None else spark.read.parquet(snap)
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def _stored_parts(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Base (if any) and the deltas written after it, unreduced."""
+    manifest = _read_manifest(spark, state_dir)
+    parts = []
+    delta_dir = os.path.join(state_dir, DELTAS)
+    if _exists(spark, delta_dir):
+        deltas = spark.read.parquet(delta_dir)
+        if "upto" in manifest:
+            deltas = deltas.filter(F.col("batch") > F.lit(manifest["upto"]))
+        parts.append(deltas.drop("batch"))
+    if "base" in manifest:
+        parts.append(spark.read.parquet(manifest["base"]))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_state(spark: SparkSession, state_dir: str, reduce) -> DataFrame | None:
+    """The current state: base and later deltas reduced together (None before the first batch)."""
+    parts = _stored_parts(spark, state_dir)
+    return None if parts is None else reduce(parts)
+
+
+def compact_state(spark: SparkSession, state_dir: str, reduce) -> str | None:
+    """Fold the base and all deltas so far into a new base; returns its folder.
+
+    Readers switch to the new base (and to deltas written after it) when the
+    manifest is replaced; folders of earlier bases and deltas stay in place.
+    """
+    delta_dir = os.path.join(state_dir, DELTAS)
+    if not _exists(spark, delta_dir):
+        return None
+    upto = spark.read.parquet(delta_dir).agg(F.max("batch")).first()[0]
+    merged = read_state(spark, state_dir, reduce)
+    base = os.path.join(state_dir, f"base-{uuid.uuid4().hex[:12]}")
+    merged.write.parquet(base)
+    _write_manifest(spark, state_dir, {"base": base, "upto": int(upto)})
+    return base
 
 
-def _merge_batch(spark: SparkSession, state_dir: str, batch_id: int, fresh: DataFrame, reduce) -> None:
-    stored = read_state(spark, state_dir)
-    merged = reduce(fresh if stored is None else stored.unionByName(fresh))
-    # a fresh folder per attempt: a replayed batch may read the snapshot it replaces
-    snapshot = os.path.join(state_dir, f"batch={batch_id}-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("overwrite").parquet(snapshot)
-    _set_current(spark, state_dir, snapshot)
+def _append_batch(state_dir: str, batch_id: int, fresh: DataFrame) -> None:
+    fresh.write.mode("overwrite").parquet(os.path.join(state_dir, DELTAS, f"batch={batch_id}"))
 
 
 def _stream(spark: SparkSession, source_dir: str, checkpoint: str, handle, max_files: int | None) -> None:
@@ -93,21 +136,34 @@ def incremental_asset_load(spark: SparkSession, source_dir: str, state_dir: str,
     """Stream asset feed files into the stored node state (restartable, idempotent)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = known_type_versions(batch, asset_types)
-        fresh = reduce_nodes(version_nodes(versions, "asset_key", feed_order()), "asset_key")
-        _merge_batch(spark, state_dir, batch_id, fresh, lambda df: reduce_nodes(df, "asset_key"))
+        _append_batch(state_dir, batch_id, reduce_nodes(version_nodes(versions, "asset_key", feed_order()), "asset_key"))
 
     _stream(spark, source_dir, checkpoint, handle, max_files)
 
 
+def loaded_edges(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current edge rows (latest version per edge key) from the stored state."""
+    edges = read_state(spark, state_dir, latest_per_edge)
+    if edges is None:
+        raise ValueError(f"no edge batch has been loaded into {state_dir}")
+    return edges
+
+
 def loaded_assets(spark: SparkSession, state_dir: str, asset_types: DataFrame, managers: DataFrame) -> DataFrame:
     """Current asset rows assembled from the stored node state."""
-    nodes = read_state(spark, state_dir)
+    nodes = read_state(spark, state_dir, reduce_asset_nodes)
     if nodes is None:
         raise ValueError(f"no asset batch has been loaded into {state_dir}")
     return assets_from_documents(assemble_documents(nodes, "asset_key"), asset_types, managers)
 
 
-def _latest_per_edge(df: DataFrame) -> DataFrame:
+def reduce_asset_nodes(df: DataFrame) -> DataFrame:
+    """Reduction of stored asset nodes (per asset and path)."""
+    return reduce_nodes(df, "asset_key")
+
+
+def latest_per_edge(df: DataFrame) -> DataFrame:
+    """Reduction of stored edge rows: the latest version (greatest ``ord``) per edge key."""
     cols = [c for c in df.columns if c not in ("edge_key", "ord")]
     latest = df.groupBy("edge_key").agg(F.max_by(F.struct(*cols, "ord"), "ord").alias("e"))
     return latest.select("edge_key", *[F.col(f"e.{c}").alias(c) for c in cols], F.col("e.ord").alias("ord"))
@@ -121,6 +177,6 @@ def incremental_edge_load(spark: SparkSession, source_dir: str, state_dir: str,
     and ``ord`` (feed position), e.g. a bound ``load_asset_relations``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(spark, state_dir, batch_id, to_edges(batch), _latest_per_edge)
+        _append_batch(state_dir, batch_id, to_edges(batch))
 
     _stream(spark, source_dir, checkpoint, handle, max_files)

@@ -35,6 +35,8 @@ def test_asset_stream_resumes_and_ignores_replays(spark, odd, tmp_dir):
     os.rename(os.path.join(tmp_dir, "staged", "late"), os.path.join(landing, "late"))
     S.incremental_asset_load(spark, os.path.join(landing, "*"), state, ckpt, types, max_files=1)
     # restart with the older pages and a replay of the newest ones
+    # fold the first batches into a base; later batches append deltas after it
+    assert S.compact_state(spark, state, S.reduce_asset_nodes) is not None
     _land(records, os.path.join(tmp_dir, "staged"), "early", 0, pages // 2)
     _land(records, os.path.join(tmp_dir, "staged"), "replay", pages // 2, pages)
     for name in ("early", "replay"):
@@ -53,7 +55,7 @@ def test_edge_stream_equals_batch_load(spark, small, tmp_dir):
     state, ckpt = os.path.join(tmp_dir, "state"), os.path.join(tmp_dir, "ckpt")
     S.incremental_edge_load(spark, landing, state, ckpt, lambda b: R.load_asset_relations(b, types), max_files=1)
     cols = ["edge_key", "src_key", "dst_key", "rel_key", "is_active"]
-    assert _rows(S.read_state(spark, state), cols) == _rows(q.load_asset_relations(spark, small), cols)
+    assert _rows(S.loaded_edges(spark, state), cols) == _rows(q.load_asset_relations(spark, small), cols)
 
 
 def test_full_load_resumes_after_a_stop(spark, small, tmp_dir):
