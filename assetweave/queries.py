@@ -121,8 +121,9 @@ def classify_inspections(spark: SparkSession, folder: str, cutoff=I.DEFAULT_CUTO
     return I.classify_inspections(reg.assets, reg.asset_types, cutoff)
 
 
-def _report(spark: SparkSession, folder: str, rules=None, type_short_uri: str = A.BOARD_TYPE,
-            cutoff=I.DEFAULT_CUTOFF) -> DataFrame:
+def routed_report(spark: SparkSession, folder: str, rules=None, type_short_uri: str = A.BOARD_TYPE,
+                   cutoff=I.DEFAULT_CUTOFF) -> DataFrame:
+    """Report rows with every routing column (resolved and canonical group, exclusion, sheet)."""
     reg = Register(spark, folder)
     return P.inspection_report(reg.assets, reg.edges, reg.party_edges, reg.asset_types, reg.parties, reg.groups,
                                reg.contracts, rules, type_short_uri, cutoff)
@@ -130,35 +131,35 @@ def _report(spark: SparkSession, folder: str, rules=None, type_short_uri: str =
 
 def inspection_report(spark: SparkSession, folder: str, rules=None, type_short_uri: str = A.BOARD_TYPE,
                       cutoff=I.DEFAULT_CUTOFF) -> DataFrame:
-    return _report(spark, folder, rules, type_short_uri, cutoff).select(*P.REPORT_COLUMNS)
+    return routed_report(spark, folder, rules, type_short_uri, cutoff).select(*P.REPORT_COLUMNS)
 
 
 def resolve_report_group(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).select("uuid", "resolved_group")
+    return routed_report(spark, folder).select("uuid", "resolved_group")
 
 
 def canonical_group(spark: SparkSession, folder: str, rules=None) -> DataFrame:
-    return _report(spark, folder, rules).select("uuid", "resolved_group", "canonical_group")
+    return routed_report(spark, folder, rules).select("uuid", "resolved_group", "canonical_group")
 
 
 def excluded_assets(spark: SparkSession, folder: str, rules=None) -> DataFrame:
-    return _report(spark, folder, rules).select("uuid", "excluded")
+    return routed_report(spark, folder, rules).select("uuid", "excluded")
 
 
 def route_records(spark: SparkSession, folder: str, rules=None) -> DataFrame:
-    return _report(spark, folder, rules).select("uuid", "sheet")
+    return routed_report(spark, folder, rules).select("uuid", "sheet")
 
 
 def compliance_pivot(spark: SparkSession, folder: str, rules=None, include_excluded: bool = False) -> DataFrame:
-    return P.compliance_pivot(_report(spark, folder, rules), rules, include_excluded)
+    return P.compliance_pivot(routed_report(spark, folder, rules), rules, include_excluded)
 
 
 def drop_reasons(spark: SparkSession, folder: str, cutoff=I.DEFAULT_CUTOFF) -> DataFrame:
-    return P.drop_reasons(_report(spark, folder), cutoff)
+    return P.drop_reasons(routed_report(spark, folder), cutoff)
 
 
 def top_results(spark: SparkSession, folder: str, cutoff=I.DEFAULT_CUTOFF, k: int = 20) -> DataFrame:
-    return P.top_results(_report(spark, folder), cutoff, k)
+    return P.top_results(routed_report(spark, folder), cutoff, k)
 
 
 def column_widths(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,7 +487,7 @@ def export_query(spark: SparkSession, folder: str, sql: str = EXPORT_SQL, args=N
 
 def write_report_by_group(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, f"report-by-group-{uuid.uuid4().hex[:12]}")
-    return J.write_routed(_report(spark, folder), out)
+    return J.write_routed(routed_report(spark, folder), out)
 
 
 def full_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

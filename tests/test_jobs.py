@@ -42,7 +42,7 @@ def test_plan_links_resume_at_saved_mark(spark, small, tmp_dir):
 
 
 def test_report_catalog_and_edge_writers(spark, small, tmp_dir):
-    report = q._report(spark, small)
+    report = q.routed_report(spark, small)
     counts = J.write_report(report, q.compliance_pivot(spark, small), os.path.join(tmp_dir, "report")).collect()
     assert sum(r.rows for r in counts) == report.count()
     assert spark.read.parquet(os.path.join(tmp_dir, "report", "pivot")).count() == 7

@@ -74,7 +74,7 @@ def test_full_load_resumes_after_a_stop(spark, small, tmp_dir):
 
 
 def test_routed_outputs_partition_the_report(spark, small, tmp_dir):
-    report = q._report(spark, small)
+    report = q.routed_report(spark, small)
     counts = {r.sheet: r.rows for r in J.write_routed(report, os.path.join(tmp_dir, "routed")).collect()}
     assert sum(counts.values()) == report.count()
     again = {r.sheet: r.rows for r in J.write_routed(report, os.path.join(tmp_dir, "routed")).collect()}
