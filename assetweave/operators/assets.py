@@ -34,9 +34,12 @@ DOC_FIELDS = (
 )
 
 
-def feed_heads(records: DataFrame) -> DataFrame:
-    """Feed rows with their document key and type URI (one JVM parse)."""
-    head = F.from_json(F.col("body"), HEAD_FIELDS)
+def feed_heads(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Feed rows with their document key and type URI (one JVM parse).
+
+    ``strict`` makes a malformed body fail the job instead of yielding nulls.
+    """
+    head = F.from_json(F.col("body"), HEAD_FIELDS, {"mode": "FAILFAST"} if strict else None)
     return records.select(
         "page_no", "position", "fetched_at", "body",
         uri_key(head.getField("@id"), ASSET_KEY_LENGTH).alias("asset_key"),
@@ -44,9 +47,9 @@ def feed_heads(records: DataFrame) -> DataFrame:
 
 
 def known_type_versions(records: DataFrame, asset_types: DataFrame) -> DataFrame:
-    """Asset versions whose type URI is in the type listing."""
+    """Asset versions whose type URI is in the type listing; a malformed body fails the load."""
     uris = guarded_broadcast(asset_types.select(F.col("uri").alias("type_uri")).distinct())
-    return feed_heads(spread(records)).join(uris, "type_uri", "left_semi")
+    return feed_heads(spread(records), strict=True).join(uris, "type_uri", "left_semi")
 
 
 def merged_documents(records: DataFrame, asset_types: DataFrame) -> DataFrame:

@@ -20,3 +20,17 @@ def test_every_reason_and_replays(spark):
     got = sorted((r.position, r.reason) for r in validate_asset_feed(feed, types).collect())
     assert got == [(0, "bad_json"), (1, "bad_json"), (2, "no_id"), (3, "no_id"), (4, "no_type"),
                    (5, "unknown_type"), (5, "unknown_type")]
+
+
+def test_malformed_body_fails_the_load(spark):
+    import pytest
+
+    from assetweave.operators.assets import load_assets
+
+    # made-up feed row with a truncated JSON body of a known type
+    feed = spark.createDataFrame([(0, 0, None, '{"@id": "https://x/assets/' + KEY + '", "@type": "https://x/ns/a#T", "a": ')],
+                                 "page_no long, position int, fetched_at timestamp, body string")
+    types = spark.createDataFrame([("11111111-2222-3333-4444-555555555555", "https://x/ns/a#T")], "uuid string, uri string")
+    managers = spark.createDataFrame([], "uuid string, referentie string")
+    with pytest.raises(Exception):
+        load_assets(feed, types, managers).collect()
