@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,16 @@ _LOCAL_CHECKPOINT_DIRS: dict = {}
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder of the cluster.
 
-    The cluster names it in ``spark.checkpoint.dir`` (or on the Spark context);
-    only when neither is set (a local run or a test) a fresh folder is made
-    for this application and registered on the context.
+    The cluster names it in ``spark.checkpoint.dir`` (or on the Spark context).
+    Only a session in local mode may go without: a fresh folder is then made
+    for this application and registered on the context.  On a cluster each
+    executor would write to its own disk, so a missing folder is an error.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = _LOCAL_CHECKPOINT_DIRS.get(sc.applicationId)
         if current is None:
             current = tempfile.mkdtemp(prefix="assetweave-ckpt-")
