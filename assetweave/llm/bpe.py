@@ -62,8 +62,11 @@ class WordMemory(dict):
             self.older = dict(self)
             self.clear()
         first, *words = SAFE_CUT.split(text)
-        start = array("I", self.encode_part(first)).tobytes() if first else b""
-        return start + b"".join(map(self.__getitem__, words))
+        return self.first(first) + b"".join(map(self.__getitem__, words))
+
+    def first(self, part: str) -> bytes:
+        """The ids of a part without a leading space."""
+        return array("I", self.encode_part(part)).tobytes() if part else b""
 
 
 class RankCodec:

@@ -37,6 +37,10 @@ FILE_LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
     "compression": "zstd",
 }
+# The merges name each byte by a printable character: its own, or the next one from U+0100.
+BYTE_SIGNS = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if chr(b) == " " or not chr(b).isprintable())}
+# Signs that end words; only runs of up to a few of them are met, so their ids are remembered.
+SIGNS = ".,:;!?"
 
 
 class FileEncoder:
@@ -46,14 +50,25 @@ class FileEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.words = WordMemory(self._part)
+        self.signs: dict[str, list[int]] = {}
 
     def _part(self, part: str) -> list[int]:
-        word = part[1:]
-        if part[0] == " " and word.isascii() and word.isalpha():
-            # One match of the split pattern, in the alphabet of the merges: letters as they are, a space as its sign.
-            return [token.id for token in self.tokenizer.model.tokenize("Ġ" + word)]
+        word = part.removeprefix(" ")
+        if word.isalpha():  # one match of the split pattern
+            return [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        head, line, tail = word.partition("\n")
+        if line and head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return [*array("I", self.words[head] if part != word else self.words.first(head)), *self._signs(line), *array("I", self.words.first(tail))]
+        stem = word.rstrip(SIGNS)
+        if stem.isalpha() and part != word:  # two matches: the letters, then the signs
+            return [*array("I", self.words[stem]), *self._signs(word[len(stem):])]
         return self.tokenizer.encode(part, add_special_tokens=False).ids
 
+    def _signs(self, signs: str) -> list[int]:
+        if signs not in self.signs:
+            self.signs[signs] = self.tokenizer.encode(signs, add_special_tokens=False).ids
+        return self.signs[signs]
+
 
 _ENCODERS: dict[int, FileEncoder] = {}
 
@@ -97,10 +112,11 @@ def write_tokens(documents: DataFrame, definition: str, end_id: int = END_ID) ->
 
 def positions(tokens: DataFrame) -> DataFrame:
     """Add ``start``, the ids of all documents before each one, from the files' small columns."""
+    # One row for each file; it is written first, so that its size is known when the join is planned.
     ends = tokens.groupBy("file").agg(F.max(F.col("offset") + F.col("n_tokens")).alias("length"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     starts = ends.select("file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("file_start"))
-    return tokens.join(guarded_broadcast(starts), "file").withColumn("start", F.col("file_start") + F.col("offset")).drop("file_start")
+    return tokens.join(guarded_broadcast(stored(starts, "token-files")), "file").withColumn("start", F.col("file_start") + F.col("offset")).drop("file_start")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:
