@@ -227,7 +227,8 @@ def _local_links(documents: DataFrame, met: DataFrame, size: int, similarity: Fr
     dealt = met.join(parts, "root").withColumn("own", own).select(
         "doc_id", "set_id", "root",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high")))).alias("task"))
-    texts = documents.select("doc_id", "text").join(dealt, "doc_id").select("root", "task", "set_id", "text")
+    # Sorted on both sides at every size: the sets met grow with the corpus, and a large one gets Spark's run-time filter.
+    texts = documents.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").select("root", "task", "set_id", "text")
     return texts.groupBy("root", "task").applyInArrow(_verified(size, similarity), "a long, b long")
 
 
