@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from assetweave.llm.components import connected
 from assetweave.llm.storage import stored
 from assetweave.llm.words import WHITESPACE, mix, shingle_hashes, word_groups
+from assetweave.operators.joins import guarded_broadcast
 from assetweave.sources.tables import read_table
 
 N_GROUPS = 64
@@ -227,8 +228,8 @@ def _local_links(documents: DataFrame, met: DataFrame, size: int, similarity: Fr
     dealt = met.join(parts, "root").withColumn("own", own).select(
         "doc_id", "set_id", "root",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high")))).alias("task"))
-    # Sorted on both sides at every size: the sets met grow with the corpus, and a large one gets Spark's run-time filter.
-    texts = documents.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").select("root", "task", "set_id", "text")
+    # Written first, so that its size is known: up to a limit only the texts of these sets are shuffled.
+    texts = documents.select("doc_id", "text").join(guarded_broadcast(stored(dealt, "dealt-sets")), "doc_id").select("root", "task", "set_id", "text")
     return texts.groupBy("root", "task").applyInArrow(_verified(size, similarity), "a long, b long")
 
 

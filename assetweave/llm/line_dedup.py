@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetweave.llm.storage import stored
+from assetweave.operators.joins import guarded_broadcast
 from assetweave.sources.tables import read_table
 
 # Shortest repeated run of lines that is removed, in words.
@@ -91,12 +92,13 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     suffixes = stored(line_suffixes(documents, min_words), "line-suffixes")
     lines = repeated_passages(suffixes).select("doc", F.explode(F.sequence("line", "last_line")).alias("line"))
-    removed = lines.groupBy("doc").agg(F.collect_set("line").alias("removed"))  # no more than the document's own lines
-    joined = documents.drop("n_removed_lines", "removed", "_lines").withColumn("_doc", _document()).join(removed.withColumnRenamed("doc", "_doc").hint("merge"), "_doc", "left")
-    kept = F.expr("""if(removed is null, text, array_join(transform(
-        array_except(sequence(0, size(_lines) - 1), removed), i -> _lines[i]), '\\n'))""")
-    return joined.withColumn("_lines", F.when(F.col("removed").isNotNull(), F.split("text", "\n"))).withColumn("text", kept).where(f"removed is null or text rlike r'{_WORD}'").withColumn(
-        "n_removed_lines", F.coalesce(F.size("removed"), F.lit(0)).cast("long")).drop("_doc", "_lines", "removed")
+    removed = stored(lines.groupBy("doc").agg(F.collect_set("line").alias("_removed")), "removed-lines")  # no more than the document's own lines
+    joined = documents.drop("n_removed_lines").withColumn("_doc", _document()).join(guarded_broadcast(removed.withColumnRenamed("doc", "_doc")), "_doc", "left")
+    kept = F.expr("""if(_removed is null, text, array_join(transform(
+        array_except(sequence(0, size(_lines) - 1), _removed), i -> _lines[i]), '\\n'))""")
+    return joined.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n"))).withColumn("text", kept).where(
+        f"_removed is null or text rlike r'{_WORD}'").withColumn(
+        "n_removed_lines", F.coalesce(F.size("_removed"), F.lit(0)).cast("long")).drop("_doc", "_lines", "_removed")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
