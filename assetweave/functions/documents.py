@@ -47,55 +47,34 @@ def _dump(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def inner_key(key: str) -> str:
-    """Key rule below the top level."""
-    cut = key.find(":")
-    if cut >= 0:
-        key = key[cut + 1:]
-    return key.replace(".", "_")
+def read_document(body: str) -> dict:
+    """Parse a JSON-LD object, renaming its keys on the way.
 
+    The parser hands over objects from the inside out, so all of them get the
+    plain rule as they are closed; the outermost one, which comes last, is then
+    laid out again from its original keys.
+    """
+    members: list[tuple] = []
 
-def _put(obj: dict, key: str, value) -> None:
-    obj.pop(key, None)
-    obj[key] = value
-
-
-def _normalize_nested(value):
-    if isinstance(value, dict):
-        out: dict = {}
-        for key, item in value.items():
-            _put(out, inner_key(key), _normalize_nested(item))
-        return out
-    if isinstance(value, list):
-        return [_normalize_nested(item) for item in value]
-    return value
-
+    def closed(pairs: list[tuple]) -> dict:
+        members[:] = pairs
+        return {key.split(":", 1)[-1].replace(".", "_"): value for key, value in pairs}
 
-def normalize_document(doc: dict) -> dict:
-    """Rewrite a parsed JSON-LD document into namespace buckets and '_' names."""
-    out: dict = {}
-    for key, value in doc.items():
-        cut = key.find(":")
-        if cut >= 0:
-            namespace, rest = key[:cut], key[cut + 1:].replace(".", "_")
-            bucket = out.get(namespace)
-            if not isinstance(bucket, dict):
-                bucket = {}
-                _put(out, namespace, bucket)
-            _put(bucket, rest, _normalize_nested(value))
-        else:
-            _put(out, key.replace(".", "_"), _normalize_nested(value))
-    return out
+    if not isinstance(json.loads(body, object_pairs_hook=closed), dict):
+        raise ValueError("document body is not a JSON object")
+    document: dict = {}
+    for key, value in members:
+        *space, name = key.split(":", 1)
+        level = document
+        if space:
+            level = document[space[0]] = document[space[0]] if isinstance(document.get(space[0]), dict) else {}
+        level[name.replace(".", "_")] = value
+    return document
 
 
 def normalize_text(body: str | None) -> str | None:
     """Normalise one JSON body; malformed or non-object text raises."""
-    if body is None:
-        return None
-    doc = json.loads(body)
-    if not isinstance(doc, dict):
-        raise ValueError("document body is not a JSON object")
-    return _dump(normalize_document(doc))
+    return None if body is None else _dump(read_document(body))
 
 
 def document_nodes(doc: dict) -> list[dict]:
@@ -163,10 +142,7 @@ def assemble_nodes(paths, kinds, values, lp, lq, rp, rq, fp, fq, fi) -> str:
 def _nodes_of(body: str | None):
     if body is None:
         return None
-    doc = json.loads(body)
-    if not isinstance(doc, dict):
-        raise ValueError("document body is not a JSON object")
-    return document_nodes(normalize_document(doc))
+    return document_nodes(read_document(body))
 
 
 @F.pandas_udf(T.StringType())

@@ -30,6 +30,7 @@ def inspection_details(assets: DataFrame, edges: DataFrame, party_edges: DataFra
     insp = inspection_fields(active(assets_of_types(assets, asset_types, [INSPECTION_TYPE]))).select(
         F.col("asset_key").alias("dst_key"), "keuringsdatum", uri_tail(F.col("resultaat_uri")).alias("resultaat"))
     hops = (edges.filter((F.col("rel_name") == HAS_INSPECTION) & (F.col("is_active") == F.lit(True)))
+            .select("src_key", "dst_key").distinct()  # several edges may link one pair
             .join(boards.select(F.col("asset_key").alias("src_key")), "src_key", "left_semi")
             .join(insp, "dst_key", "inner")
             .select(F.col("src_key").alias("asset_key"), F.col("dst_key").alias("inspection_key"),

@@ -101,7 +101,7 @@ def active_contract_numbers(assets: DataFrame, contracts: DataFrame) -> DataFram
     joined = assets.select("asset_key").join(per_asset, "asset_key", "left")
     return joined.select("asset_key",
                          F.coalesce(F.array_join(numbers, "|"), F.lit("")).alias("actief_bestekken"),
-                         F.coalesce(F.size(numbers), F.lit(0)).cast("int").alias("n_active"))
+                         F.when(numbers.isNull(), 0).otherwise(F.size(numbers)).cast("int").alias("n_active"))
 
 
 def category(datum: Column, resultaat: Column, cutoff) -> Column:

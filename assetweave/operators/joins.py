@@ -33,10 +33,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     Small landed files hold few row groups, so their scan yields one or two
     partitions; per-row Python work (document normalisation) would then run
-    on one or two cores.  On large inputs the scan already has more splits
-    than cores and nothing changes.
+    on one or two cores.  A scan above the broadcast limit is never reshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if estimated_bytes(df) <= BROADCAST_LIMIT_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

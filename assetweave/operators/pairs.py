@@ -25,13 +25,13 @@ def pair_legacy_boards(assets: DataFrame, edges: DataFrame, asset_types: DataFra
     ls_all = assets_of_types(assets, asset_types, [LS_TYPE])
     deel_all = assets_of_types(assets, asset_types, [LSDEEL_TYPE])
     ls_active = active(ls_all).select(F.col("asset_key").alias("src_key"))
-    pairs = (edges.filter(F.col("rel_name") == FEEDS)
-             .join(ls_active, "src_key", "left_semi")
-             .join(deel_all.select(F.col("asset_key").alias("dst_key")), "dst_key", "left_semi")
-             .groupBy(F.col("dst_key").alias("lsdeel_key")).agg(F.min("src_key").alias("ls_key"))
+    fed = (edges.filter(F.col("rel_name") == FEEDS)
+           .join(ls_active, "src_key", "left_semi")
+           .join(deel_all.select(F.col("asset_key").alias("dst_key")), "dst_key", "left_semi"))
+    pairs = (fed.groupBy(F.col("dst_key").alias("lsdeel_key")).agg(F.min("src_key").alias("ls_key"))
              .select(F.col("lsdeel_key").alias("uuid"), F.lit("LSDeel").alias("type"), F.lit("voedt").alias("match"),
                      "ls_key", "lsdeel_key"))
-    paired_ls = pairs.select(F.col("ls_key").alias("asset_key")).distinct()
+    paired_ls = fed.select(F.col("src_key").alias("asset_key")).distinct()
     single_ls = (active(ls_all).select("asset_key").join(paired_ls, "asset_key", "left_anti")
                  .select(F.col("asset_key").alias("uuid"), F.lit("LS").alias("type"), F.lit("single_ls").alias("match"),
                          F.col("asset_key").alias("ls_key"), F.lit(None).cast("string").alias("lsdeel_key")))

@@ -233,22 +233,24 @@ def load_plan_links_resumable(spark: SparkSession, links: DataFrame, eligible: D
 
     Eligible asset keys are cut into ``chunks`` key ranges (range partitioning,
     no driver-side key list).  After each range is written the next range's
-    first key is saved; a rerun resumes at keys at or after the saved mark.
+    first key is saved; a rerun cuts the keys from the saved mark on, which may
+    have grown meanwhile, into ranges of its own.
     ``stop_after`` stops after that many ranges (used to exercise resumes).
     """
     from assetweave.operators.plan_links import plan_links, resume_after
 
     log = StepLog(spark, out)
     state = log.load()
+    mark = state.get("mark")
+    eligible = resume_after(eligible, mark)
     bounds = (eligible.select("asset_key").distinct().repartitionByRange(chunks, "asset_key")
               .groupBy(F.spark_partition_id().alias("part")).agg(F.min("asset_key").alias("lo"))
               .orderBy("lo").collect())
     starts = [r.lo for r in bounds]
-    mark = state.get("mark")
     ranges = 0
     for i, lo in enumerate(starts):
-        if state.get("finished") or (mark is not None and lo < mark):
-            continue
+        if state.get("finished"):
+            break
         hi = starts[i + 1] if i + 1 < len(starts) else None
         todo = resume_after(eligible, lo).select("asset_key")
         if hi is not None:

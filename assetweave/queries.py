@@ -464,7 +464,8 @@ def enrich_tables(spark: SparkSession, folder: str) -> DataFrame:
     for name, table in enriched.items():
         key = keys.get(name, "uuid")
         cols = [F.lit(name).alias("sheet"), F.col(key).alias("key_value")] + [
-            F.col(c) for c in ("score_locatie", "klasse_locatie_tot_5", EN.INFRACTION_TEXT) if c in table.columns]
+            F.col(c) for c in table.columns
+            if c in ("score_locatie", "klasse_locatie_tot_5", EN.INFRACTION_TEXT) or c.startswith(EN.INFRACTION_PREFIX)]
         parts.append(table.select(*cols))
     out = parts[0]
     for p in parts[1:]:

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import ast
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from assetweave.functions.text import strip_ws
 from assetweave.operators.joins import guarded_broadcast
 
 PAGE_FIELDS = "struct<`from`: bigint, size: bigint, totalCount: bigint, data: array<string>>"
@@ -41,34 +37,18 @@ def read_offset_pages(pages: DataFrame, text: str = "value") -> DataFrame:
     return kept.select(F.col("from").alias("page_from"), F.explode("data").alias("record"))
 
 
-def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed page responses, one JSON document per file."""
-    return spark.read.text(path, wholetext=True)
-
-
-def _items(text: str | None) -> list[str] | None:
-    if text is None:
-        return None
-    stripped = text.strip()
-    if stripped == "":
-        return []
-    for parse in (json.loads, ast.literal_eval):
-        try:
-            value = parse(stripped)
-        except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
-            continue
-        if isinstance(value, list):
-            return [str(v).strip() for v in value]
-    for sep in (",", "|", ";"):
-        if sep in stripped:
-            return [p.strip() for p in stripped.split(sep)]
-    return [stripped]
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def path_cell_items(cells: pd.Series) -> pd.Series:
-    """Name-path cell text -> list of parts (JSON list, Python list literal or delimited text)."""
-    return cells.map(_items)
+def path_cell_items(cell: Column) -> Column:
+    """Name-path cell text as a list of trimmed parts.
+
+    The JSON reader also takes single quotes, so it reads exported Python lists
+    too.  Other text is split at the first of ``,``, ``|`` and ``;`` it holds;
+    blank text has no parts and null stays null.
+    """
+    text = strip_ws(cell)
+    separator = F.when(text.contains(","), ",").when(text.contains("|"), "[|]").otherwise(";")
+    listed = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(
+        F.transform(F.coalesce(listed, F.split(text, separator)), lambda part: strip_ws(part)))
 
 
 def parse_path_cells(cells: DataFrame, column: str = "naampad_parts") -> DataFrame:

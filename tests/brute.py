@@ -7,7 +7,7 @@ import json
 
 import pyarrow.parquet as pq
 
-from assetweave.functions.documents import normalize_document
+from assetweave.functions.documents import read_document
 
 
 def rows(folder: str, table: str) -> list[dict]:
@@ -36,7 +36,7 @@ def merged_assets(folder: str) -> dict[str, dict]:
         if body.get("@type") not in types:
             continue
         key = tail(body["@id"])[:36]
-        deep_merge(merged.setdefault(key, {}), normalize_document(body))
+        deep_merge(merged.setdefault(key, {}), read_document(r["body"]))
     return merged
 
 

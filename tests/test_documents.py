@@ -1,6 +1,6 @@
 import json
 
-from assetweave.functions.documents import (PATH_SEP, document_nodes, flatten_document, normalize_document,
+from assetweave.functions.documents import (PATH_SEP, document_nodes, flatten_document, read_document,
                                             offending_keys)
 from assetweave.functions.documents import assemble_nodes as _assemble
 
@@ -14,7 +14,7 @@ def assemble_nodes(nodes):
 def test_top_level_keys_move_into_namespace_buckets():
     doc = {"@id": "x/1", "AIMDBStatus.isActief": True, "tz:Toezicht.toezichter": {"tz:DtcToezichter.id": "abc"},
            "tz:Toezicht.toezichtgroep": {"tz:DtcToezichtGroep.id": "g"}}
-    out = normalize_document(doc)
+    out = read_document(json.dumps(doc))
     assert out == {"@id": "x/1", "AIMDBStatus_isActief": True,
                    "tz": {"Toezicht_toezichter": {"DtcToezichter_id": "abc"},
                           "Toezicht_toezichtgroep": {"DtcToezichtGroep_id": "g"}}}
@@ -23,7 +23,7 @@ def test_top_level_keys_move_into_namespace_buckets():
 def test_nested_keys_lose_prefix_inside_lists_and_later_duplicates_win():
     doc = {"bs:Bestek.koppeling": [{"bs:Dtc.status": "a", "x:Dtc.status": "b", "plain.key": 1}],
            "geo:Geometrie.log": [{"geo:DtcLog.geometrie": {"geo:DtuGeometrie.punt": "POINT (1 2)"}}]}
-    out = normalize_document(doc)
+    out = read_document(json.dumps(doc))
     assert out["bs"]["Bestek_koppeling"] == [{"Dtc_status": "b", "plain_key": 1}]
     assert out["geo"]["Geometrie_log"][0] == {"DtcLog_geometrie": {"DtuGeometrie_punt": "POINT (1 2)"}}
     assert offending_keys(out) == []

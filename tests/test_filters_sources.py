@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assetweave.operators import filters as FL
-from assetweave.sources.pages import _items, parse_path_cells, read_offset_pages
+from assetweave.sources.pages import parse_path_cells, read_offset_pages
 
 
 def test_terms_use_three_valued_logic(spark):
@@ -55,8 +55,9 @@ def test_offset_pages_stop_after_last_page(spark):
     ("", []),
     (None, None),
 ])
-def test_path_cells(text, parts):
-    assert _items(text) == parts
+def test_path_cells(spark, text, parts):
+    cells = spark.createDataFrame([(text,)], "naampad_parts string")
+    assert parse_path_cells(cells).first()[0] == parts
 
 
 def test_path_cells_in_spark(spark):

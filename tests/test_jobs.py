@@ -55,3 +55,17 @@ def test_report_catalog_and_edge_writers(spark, small, tmp_dir):
                                                                 {r.edge_type for r in edges.collect()}}
     left = J.replace_assets(Register(spark, small).assets, "pcc%", os.path.join(tmp_dir, "assets"))
     assert left.count() == q.delete_assets_like(spark, small).count()
+
+
+def test_plan_links_of_assets_added_between_stop_and_restart(spark, tmp_dir):
+    keys = [f"{k:04d}" for k in range(400)]
+    links = spark.createDataFrame([(k, f"l{k}", "v", "n", None, None) for k in keys],
+                                  "asset_uuid string, vplankoppeling_uuid string, vplan_uuid string, vplan_nummer string, "
+                                  "inDienstDatum string, uitDienstDatum string")
+    eligible = spark.createDataFrame([(k,) for k in keys], "asset_key string")
+    known = eligible.where("asset_key < '0250'")
+    with pytest.raises(RuntimeError):
+        J.load_plan_links_resumable(spark, links, known, tmp_dir, chunks=4, stop_after=2)
+    mark = J.StepLog(spark, tmp_dir).load()["mark"]
+    done = [r.asset_key for r in J.load_plan_links_resumable(spark, links, eligible, tmp_dir, chunks=4).collect()]
+    assert sorted(done) == keys and "0000" < mark < "0250"

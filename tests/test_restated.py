@@ -6,7 +6,7 @@ import json
 import pytest
 
 from assetweave import queries as q
-from assetweave.functions.documents import flatten_document, normalize_document
+from assetweave.functions.documents import flatten_document, read_document
 from tests import brute
 
 LS = "https://lgc.example.org/ns/installatie#LS"
@@ -95,7 +95,7 @@ def test_flatten_matches_python(spark, odd, merged):
 def test_normalized_feed_rows(spark, odd):
     rows = {(r["page_no"], r["position"]): r["body"] for r in brute.rows(odd, "asset_records")}
     got = {(r.page_no, r.position): json.loads(r.doc) for r in q.normalize_document_keys(spark, odd).collect()}
-    assert got == {k: normalize_document(json.loads(b)) for k, b in rows.items()}
+    assert got == {k: read_document(b) for k, b in rows.items()}
 
 
 def test_short_uri_law(spark, odd):
