@@ -4,13 +4,17 @@ A text's distinct word shingles are hashed into groups, and the counts of the
 groups make it a point.  Two texts share at most the sum of their points'
 coordinate minima, so far points cannot be similar.
 
-The index has two levels.  Across the cluster, points meet in cells: similar
-sets differ in few shingles, so if the groups are cut into more blocks than
-that, some block of coordinates is equal in both.  Within what the cells
-connect, boxes around packed points form a tree; box pairs and then point
-pairs are bounded by the summed minima, and what is left is verified on the
-shingles themselves.  No link between different texts is lost, and texts with
-equal shingles are one point.
+Three steps decide which texts the index has to hold, and none loses a link:
+
+1. Most texts are like no other.  A fixed part of the hash range shows it: if
+   too few of a text's shingles there occur elsewhere, no text is similar.
+2. Similar texts share one of their rarer shingles.  Those of the remaining
+   texts lead from text to text and connect them into clusters.
+3. Within a cluster, boxes around packed points form a tree.  Box pairs and then
+   point pairs are bounded by the summed minima, and what is left is verified
+   on the shingles themselves.
+
+Texts with equal shingles are one point.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetweave.llm.components import connected
@@ -33,9 +37,10 @@ N_GROUPS = 64
 LEAF_POINTS = 32
 # Shingles of one side of a local join (8 bytes each).  A larger group of texts is cut into parts, and all parts meet.
 PART_SHINGLES = 4_000_000
-# Sets whose cells a task remembers to have sent.
+# Part of the hash range whose shingles are looked up in the other texts first.
+SCREENED_PART = Fraction(2, 5)
+# Sets whose shingles a task remembers to have sent.
 SENT_SETS = 500_000
-_CLASS_RATIO = 1.25
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -47,90 +52,110 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-class Cells:
-    """The cells of a shingle set, for pairs of at least the given similarity."""
-
-    def __init__(self, similarity: Fraction) -> None:
-        self.similarity = similarity
-        self.limits = [1]
-
-    def _class(self, size: int) -> int:
-        while self.limits[-1] <= size:
-            self.limits.append(max(self.limits[-1] + 1, int(self.limits[-1] * _CLASS_RATIO)))
-        return int(np.searchsorted(self.limits, size, "right"))
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Keys of the cells where the set can meet every similar one.
-
-        Pairs are compared in the size class of their smaller set.  There, no
-        similar sets differ in more than ``most`` shingles, so of ``most + 1 +
-        spare`` blocks more than ``spare`` are equal.  Blocks with fewer than
-        two shingles say little and are left out if there are no more than
-        ``spare`` of them.
-        """
-        n, keys = len(shingles), []
-        values = mix(shingles)
-        smallest = -(-n * self.similarity.numerator // self.similarity.denominator)
-        for k in range(self._class(max(1, smallest)), self._class(n) + 1):
-            most = int((self.limits[k] - 1) * (1 - self.similarity) / self.similarity)
-            if not most:
-                continue  # only equal sets are similar
-            spare = 1 + most // 8
-            blocks = most + 1 + spare
-            edges = (np.arange(blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks))
-            bounds = np.append(np.searchsorted(shingles, edges), n)
-            counts = np.diff(bounds)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
-            key = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(k << 32)))
-            thin = counts < 2
-            keys.append(key if thin.sum() > spare else key[~thin])
-        return np.concatenate(keys) if keys else values[:0]
+def _needed(n: int, similarity: Fraction) -> int:
+    """How many of its ``n`` shingles a set shares with every similar one, at least."""
+    return -(-n * similarity.numerator // similarity.denominator)
 
 
 def shingle_points(documents: DataFrame, size: int, similarity: Fraction) -> DataFrame:
-    """Per document ``n_shingles``, ``set_id`` (null without words) and ``cells``.
-
-    Cells of a set that the same task has already sent are left out, so copies
-    of one text cost a row for each task and not for each copy.
+    """Per document ``n_shingles``, ``set_id`` (null without words) and what the screening needs.
+
+    ``cells`` are the set's shingles in the screened part of the hash range,
+    ``to_meet`` is how many of them a similar set would hold, and ``n_met`` how
+    many another text nearby holds.  A shingle that several texts nearby hold
+    is listed for the first of them only, and a set that the same task has sent
+    before isn't listed again.  So very common shingles and copies cost a row
+    for some megabytes of text and not for each document.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
+    limit = np.uint64((1 << 64) * SCREENED_PART.numerator // SCREENED_PART.denominator)
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, sent = Cells(similarity), set()
+        sent = set()
         for batch in batches:
             for group in word_groups(batch.column(1), WHITESPACE):
-                n, ids, cells = [], [], []
+                n, ids, to_meet, parts = [], [], [], []
                 for lo, hi in zip(group.bounds[:-1], group.bounds[1:]):
                     shingles = shingle_set(group.hashes[lo:hi], size)
+                    part = shingles[:np.searchsorted(shingles, limit)]
                     n.append(len(shingles))
                     ids.append(_set_id(shingles) if len(shingles) else None)
-                    cells.append(index.of(shingles).view(np.int64) if len(shingles) and ids[-1] not in sent else np.empty(0, np.int64))
+                    to_meet.append(len(part) - len(shingles) + _needed(len(shingles), similarity))
+                    parts.append(part[:0] if ids[-1] in sent else part)
                     sent.add(ids[-1])
                 if len(sent) > SENT_SETS:
                     sent.clear()
-                bounds = pa.array(np.cumsum([0, *map(len, cells)]), pa.int32())
+                cells, owners = np.concatenate(parts), np.repeat(np.arange(len(n)), list(map(len, parts)))
+                _, first, which, holders = np.unique(cells, return_index=True, return_inverse=True, return_counts=True)
+                n_met = np.bincount(owners[holders[which] > 1], minlength=len(n))
+                first.sort()
+                bounds = np.searchsorted(owners[first], np.arange(len(n) + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[group.first:group.first + len(n)], pa.array(n, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(cells)))], names=["doc_id", "n_shingles", "set_id", "cells"])
+                    [batch.column(0)[group.first:group.first + len(n)], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(to_meet, pa.int64()),
+                     pa.array(n_met, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(cells[first].view(np.int64)))],
+                    names=["doc_id", "n_shingles", "set_id", "to_meet", "n_met", "cells"])
 
-    return documents.select("doc_id", "text").mapInArrow(points, f"doc_id {kind}, n_shingles long, set_id long, cells array<long>")
+    return documents.select("doc_id", "text").mapInArrow(points, f"doc_id {kind}, n_shingles long, set_id long, to_meet long, n_met long, cells array<long>")
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from each set to the first one of a shared cell; rows come sorted by cell and set."""
-    last_cell = first_set = None
+def _met_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many cells of each set another set holds too; rows come sorted by cell and set."""
+    last, counted = (np.empty(0, np.int64), np.empty(0, np.int64)), False
     for batch in batches:
-        cells, sets = (column.to_numpy() for column in batch.columns)
+        cells, sets = (np.concatenate([kept, column.to_numpy()]) for kept, column in zip(last, batch.columns))
         if not len(cells):
             continue
-        heads = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-        firsts = sets[heads].copy()
-        if cells[0] == last_cell:
-            firsts[0] = first_set
-        last_cell, first_set = cells[-1], firsts[-1]
-        firsts = np.repeat(firsts, np.diff(heads, append=len(cells)))
-        pairs = np.unique(np.stack([sets, firsts], axis=1)[sets != firsts], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        new = np.ones(len(cells), bool)
+        new[1:] = (cells[1:] != cells[:-1]) | (sets[1:] != sets[:-1])
+        cells, sets = cells[new], sets[new]
+        met = np.zeros(len(cells), bool)
+        met[1:] = cells[1:] == cells[:-1]
+        met[:-1] |= met[1:]
+        last, before = (cells[-1:], sets[-1:]), counted
+        counted = bool(met[-1]) or (counted and len(cells) == 1)
+        if before:
+            met[0] = False
+        found, times = np.unique(sets[met], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times, pa.int64())], names=["set_id", "n_met"])
+
+
+def _candidates(documents: DataFrame, points: DataFrame, size: int) -> DataFrame:
+    """``set_id``, ``n_shingles`` and ``shingles`` of the sets that the screening leaves."""
+    cells = points.select(F.explode("cells").alias("cell"), "set_id").repartition("cell").sortWithinPartitions("cell", "set_id")
+    nearby = points.where("set_id is not null").select("set_id", "n_met", "to_meet", "doc_id")
+    counts = nearby.unionByName(cells.mapInArrow(_met_cells, "set_id long, n_met long"), allowMissingColumns=True)
+    left = counts.groupBy("set_id").agg(F.sum("n_met").alias("n_met"), F.max("to_meet").alias("to_meet"), F.min("doc_id").alias("doc_id")).where("n_met >= to_meet")
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.column(0).to_pylist()
+            for group in word_groups(batch.column(1), WHITESPACE):
+                sets = [shingle_set(group.hashes[lo:hi], size) for lo, hi in zip(group.bounds[:-1], group.bounds[1:])]
+                # Another text of the same doc_id has another set.
+                sets = {known[group.first + k]: s for k, s in enumerate(sets) if len(s) and _set_id(s) == known[group.first + k]}
+                n = list(map(len, sets.values()))
+                values = np.concatenate([np.empty(0, np.uint64), *sets.values()]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(sets), pa.int64()), pa.array(n, pa.int64()), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n]), pa.int32()), pa.array(values))],
+                    names=["set_id", "n_shingles", "shingles"])
+
+    # Written first, so that its size is known: up to a limit only these texts are read on.
+    texts = documents.select("doc_id", "text").join(guarded_broadcast(stored(left.select("doc_id", "set_id"), "screened-sets")), "doc_id").select("set_id", "text")
+    return texts.mapInArrow(shingled, "set_id long, n_shingles long, shingles array<long>").dropDuplicates(["set_id"])
+
+
+def _meetings(candidates: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links (``a``, ``b``) from each set to the first one that has a rarer shingle in common with it.
+
+    A similar set shares at least a needed number of a set's shingles, so it
+    shares one besides the most frequent ones, as many as needed less one.
+    """
+    shingles = candidates.select("set_id", "n_shingles", F.explode("shingles").alias("cell"))
+    shared = shingles.join(shingles.groupBy("cell").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "cell")
+    frequent = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), F.desc("cell"))
+    needed = F.expr(f"(n_shingles * {similarity.numerator} + {similarity.denominator - 1}) div {similarity.denominator}")
+    rarer = stored(shared.withColumn("place", F.row_number().over(frequent)).where(F.col("place") >= needed).select("cell", "set_id"), "rarer-shingles")
+    return rarer.join(rarer.groupBy("cell").agg(F.min("set_id").alias("b")), "cell").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
 
 
 class CountTree:
@@ -177,19 +202,10 @@ def similar_roots(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
     return roots
 
 
-def _verified(size: int, similarity: Fraction):
+def _verified(similarity: Fraction):
     def links(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, sets = [], []
-        known = table["set_id"].to_pylist()
-        text = table["text"].combine_chunks()
-        for group in word_groups(text.chunk(0) if isinstance(text, pa.ChunkedArray) else text, WHITESPACE):
-            for k, (lo, hi) in enumerate(zip(group.bounds[:-1], group.bounds[1:])):
-                shingles = shingle_set(group.hashes[lo:hi], size)
-                if len(shingles) and _set_id(shingles) == known[group.first + k]:
-                    ids.append(known[group.first + k])
-                    sets.append(shingles)
-        ids = np.array(ids, np.int64)
+        ids = table["set_id"].to_numpy()
+        sets = [np.asarray(chunk[k].values).view(np.uint64) for chunk in table["shingles"].chunks for k in range(len(chunk))]
         roots = similar_roots(sets, similarity)
         linked = np.flatnonzero(roots != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
@@ -206,31 +222,28 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: Fraction =
     A null ``doc_id`` names no group: it has its group's smallest id, if any.
     """
     points = stored(shingle_points(documents, size, similarity), "shingle-points", compression="zstd")
-    cells = points.select(F.explode("cells").alias("cell"), "set_id").repartition("cell").sortWithinPartitions("cell", "set_id")
-    clusters = connected(cells.mapInArrow(_meetings, "a long, b long"))
-    firsts = points.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    met = stored(clusters.join(firsts, clusters.node == firsts.set_id).select("doc_id", "set_id", "root", "n_shingles"), "met-sets")
-    links = connected(_local_links(documents, met, size, similarity))
+    candidates = stored(_candidates(documents, points, size), "candidate-sets", compression="zstd")
+    links = connected(_local_links(candidates, connected(_meetings(candidates, similarity)), similarity))
+    firsts = points.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     grouped = firsts.join(links, firsts.set_id == links.node, "left").select("set_id", F.coalesce("root", "set_id").alias("root"), "doc_id")
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(least, "root").select("set_id", "component_id")
     return points.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _local_links(documents: DataFrame, met: DataFrame, size: int, similarity: Fraction) -> DataFrame:
+def _local_links(candidates: DataFrame, clusters: DataFrame, similarity: Fraction) -> DataFrame:
     """Verified links among the sets of each cluster.
 
     A cluster of more than ``PART_SHINGLES`` is dealt into parts, and a set goes
     to every pair of parts with its own, so that all pairs of sets meet.
     """
+    met = clusters.withColumnRenamed("node", "set_id").join(candidates, "set_id")
     parts = met.groupBy("root").agg(F.ceil(F.sum("n_shingles") / F.lit(PART_SHINGLES)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     dealt = met.join(parts, "root").withColumn("own", own).select(
-        "doc_id", "set_id", "root",
+        "set_id", "root", "shingles",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high")))).alias("task"))
-    # Written first, so that its size is known: up to a limit only the texts of these sets are shuffled.
-    texts = documents.select("doc_id", "text").join(guarded_broadcast(stored(dealt, "dealt-sets")), "doc_id").select("root", "task", "set_id", "text")
-    return texts.groupBy("root", "task").applyInArrow(_verified(size, similarity), "a long, b long")
+    return dealt.groupBy("root", "task").applyInArrow(_verified(similarity), "a long, b long")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

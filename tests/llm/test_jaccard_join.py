@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from assetweave.llm import jaccard_join as J
@@ -59,17 +61,21 @@ def test_no_rows(spark):
     assert J.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_every_similar_pair_shares_a_cell():
-    import numpy as np
-    rng = np.random.default_rng(4)
-    for similarity in (Fraction(4, 5), Fraction(9, 10)):
-        cells = J.Cells(similarity)
-        for n in [1, 3, 5, 9, 10, 19, 40, 100, 700, 5000] * 12:
-            a = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
-            union = int(len(a) / similarity)
-            gone = rng.integers(0, union - len(a) + 1)
-            added = union - len(a) - gone
-            b = np.unique(np.concatenate([a[gone:] if rng.random() < .5 else rng.permutation(a)[gone:], rng.integers(0, 1 << 64, added, np.uint64)]))
-            common = len(np.intersect1d(a, b))
-            if common >= similarity * (len(a) + len(b) - common) and len(a) and common < max(len(a), len(b)):
-                assert set(cells.of(a)) & set(cells.of(b)), (n, similarity)
+def test_cells_met_over_batches():
+    rows = [(1, 7), (1, 7), (2, 7), (2, 8), (2, 8), (2, 9), (3, 9), (4, 8), (4, 9)]
+    for step in range(1, 10):
+        batches = [pa.record_batch({"cell": [c for c, _ in rows[k:k + step]], "set_id": [s for _, s in rows[k:k + step]]}) for k in range(0, 9, step)]
+        met = Counter()
+        for out in J._met_cells(iter(batches)):
+            met.update(dict(zip(*(column.to_pylist() for column in out.columns))))
+        assert met == {7: 1, 8: 2, 9: 2}, step
+
+
+def test_very_common_lines_do_not_hide_links(spark):
+    rng = random.Random(5)
+    common = [" ".join(rng.choices("abcdefgh", k=9)) for _ in range(6)]
+    line = lambda: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(9))
+    rows = [(k, "\n".join(rng.sample(common, 4) + [line() for _ in range(k % 3)])) for k in range(150)]
+    rows += [(200 + k, text + " end") for k, text in rows[:40]]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in J.near_duplicates(frame).collect()} == expected(rows, 5, Fraction(4, 5))
