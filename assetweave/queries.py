@@ -17,6 +17,7 @@ from assetweave.functions.documents import normalize_json
 from assetweave.functions.geometry import linestring_vertices, with_geojson, with_projected_vertices
 from assetweave.functions.uris import short_uri as short_uri_of
 from assetweave.operators import assets as A
+from assetweave.operators import audits as AU
 from assetweave.operators import details as DT
 from assetweave.operators import dimensions as D
 from assetweave.operators import enrich as EN
@@ -508,3 +509,52 @@ def unknown_relation_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Relation versions dropped because their type URI is not in the relation type listing, per URI."""
     reg = Register(spark, folder)
     return R.unknown_relation_types(reg.table("relation_records"), reg.relation_types)
+
+
+# -- audits ------------------------------------------------------------------------------------
+
+def broken_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Active relations that lead to or from a missing or inactive asset."""
+    reg = Register(spark, folder)
+    return AU.broken_relations(reg.edges, reg.assets)
+
+
+def broken_relation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Broken relations per relation type and reason."""
+    return broken_relations(spark, folder).groupBy("rel_name", "reason").agg(F.count("*").alias("rows"))
+
+
+def feed_replay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Replayed rows per page of the three feeds."""
+    reg = Register(spark, folder)
+    return AU.replayed_rows({name: reg.table(name) for name in ("asset_records", "relation_records", "party_relation_records")})
+
+
+def supervision_audit(spark: SparkSession, folder: str, types=AU.SUPERVISED_TYPES) -> DataFrame:
+    """Active boards whose supervising group is missing or contradictory."""
+    reg = Register(spark, folder)
+    groups = D.load_supervision_groups(reg.groups, reg.as_of)
+    return AU.supervision_audit(reg.assets, reg.asset_types, groups, reg.party_edges, reg.parties, types)
+
+
+def migration_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Progress of replacing legacy boards and carrying over their inspections."""
+    reg = Register(spark, folder)
+    return AU.migration_audit(reg.assets, reg.asset_types, reg.edges)
+
+
+def migration_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy boards per type and migration status."""
+    return migration_audit(spark, folder).groupBy("legacy_type", "status").agg(F.count("*").alias("rows"))
+
+
+def structure_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Installation roots whose structure changed since the earlier load."""
+    reg = Register(spark, folder)
+    return AU.structure_drift(reg.table("earlier_assets"), reg.assets, reg.asset_types)
+
+
+def attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill rate and distinct values of every attribute per asset type."""
+    reg = Register(spark, folder)
+    return AU.attribute_profile(reg.assets, reg.asset_types)
