@@ -7,10 +7,12 @@ many lines; they are an interval of the array with such a common prefix.  A
 suffix that shares its rank with no other one leaves the sort, so the work
 follows the repeated text.
 
-A place needs to be compared only over the lines that make up the shortest
-passage worth removing.  Two overlapping blocks of a power of two cover those
-lines, so their ranks name the interval.  Longer repeats are covered by the
-passages that start at each of their lines.
+A longer repeat is the union of short passages, so no place needs to be compared
+further than those reach.  They are the shortest passage worth removing that
+starts at each line, and the shortest one of two lines or more that ends at each
+line: the first kind covers the beginning of every repeat, the second all lines
+after it and the blank lines between.  Two overlapping blocks of a power of two
+cover a passage, so their ranks name the interval.
 """
 
 from __future__ import annotations
@@ -28,11 +30,13 @@ _WORD = "[^\\x20\\x09-\\x0D]+"
 
 
 def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row for each line with a word: its place, symbol and shortest passage.
+    """One row for each line with a word: its place, symbol and passages.
 
     ``span`` is the number of lines from here that first reach ``min_words``
-    (null if the document ends before), ``line`` and ``last_line`` are the
-    passage's ends in the text, blank lines included.
+    (null if the document ends before).  ``line`` is the line's number in the
+    text, blank lines included, and ``last_lines`` has the last line of the
+    passage of ``span`` lines and of each longer one, by one line each, for
+    whose end no later start will do.
     """
     lines = documents.select("doc_id", _document().alias("doc"), F.expr(f"""
         filter(transform(split(text, '\\n'), (l, i) -> struct(i as line, xxhash64(l) as rank, regexp_count(l, r'{_WORD}') as words)),
@@ -42,9 +46,11 @@ def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
                          a -> if(a.words >= {least}, a.span, null))"""
     spans = f"coalesce({reach.format(most=4, least=min_words)}, {reach.format(most=min_words, least=min_words)})"
     placed = lines.withColumn("spans", F.expr(f"transform(lines, (l, i) -> {spans})"))
+    # The next line's passage ends at its span; before that end, this line is the latest start.
+    longest = "if(get(spans, place + 1) is null, size(lines) - place, greatest(spans[place], get(spans, place + 1), 2))"
     return placed.select("doc_id", "doc", "lines", "spans", F.posexplode("lines").alias("place", "at")).select(
         "doc_id", "doc", "place", "at.rank", "at.line", F.expr("spans[place]").alias("span"),
-        F.expr("lines[place + spans[place] - 1].line").alias("last_line"))
+        F.expr(f"if(spans[place] is null, null, slice(lines.line, place + spans[place], {longest} - spans[place] + 1))").alias("last_lines"))
 
 
 def _document():
@@ -58,12 +64,14 @@ def repeated_passages(suffixes: DataFrame) -> DataFrame:
     ranked = stored(suffixes.join(shared, "rank", "left_semi"), "line-ranks")
     length, found = 1, None
     while True:
-        here = ranked.where(f"span >= {length} and span < {2 * length}")
+        here = ranked.where(f"span < {2 * length} and span + size(last_lines) > {length}").select(
+            "doc_id", "doc", "place", "rank", "line", "span", F.posexplode("last_lines").alias("more", "last_line"))
+        here = here.withColumn("span", F.expr("span + more")).where(f"span >= {length} and span < {2 * length}").drop("more")
         end = ranked.select("doc", F.col("place").alias("end_place"), F.col("rank").alias("end_rank"))
         intervals = here.withColumn("end_place", F.col("place") + F.col("span") - length).join(end, ["doc", "end_place"])
         passages = _later(intervals)
         found = passages if found is None else found.unionByName(passages)
-        if ranked.where(f"span >= {2 * length}").isEmpty():
+        if ranked.where(f"span + size(last_lines) > {2 * length}").isEmpty():
             return found
         following = ranked.select("doc", (F.col("place") - length).alias("place"), F.col("rank").alias("next_rank"))
         pairs = ranked.join(following, ["doc", "place"])

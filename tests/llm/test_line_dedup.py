@@ -1,4 +1,4 @@
-"""Removed passages against a plain search of all earlier lines."""
+"""Removed passages against the longest runs that a plain search of all earlier lines finds."""
 
 import random
 
@@ -9,18 +9,18 @@ from assetweave.llm import line_dedup as L
 
 def expected(rows, min_words):
     symbols = {d: [(i, line, len(line.split())) for i, line in enumerate((t or "").split("\n")) if line.split()] for d, t in rows}
-    first, out = {}, {}
+    places, out = {}, {}
     for doc in sorted(symbols):
         lines, gone = symbols[doc], set()
-        for k in range(len(lines)):
-            words, n = 0, 0
-            while words < min_words and k + n < len(lines):
-                words, n = words + lines[k + n][2], n + 1
-            if words < min_words:
-                continue
-            other, place = first.setdefault(tuple(line for _, line, _ in lines[k:k + n]), (doc, k))
-            if other != doc or k >= place + n:
-                gone |= set(range(lines[k][0], lines[k + n - 1][0] + 1))
+        for k, (_, line, _) in enumerate(lines):
+            for other, place in places.setdefault(line, []):
+                before, n = symbols[other], 0
+                most = min(len(lines) - k, k - place if other == doc else len(before) - place)
+                while n < most and before[place + n][1] == lines[k + n][1]:
+                    n += 1
+                if sum(words for _, _, words in lines[k:k + n]) >= min_words:
+                    gone |= set(range(lines[k][0], lines[k + n - 1][0] + 1))
+            places[line].append((doc, k))
         out[doc] = gone
     kept = {d: (t if not out[d] else "\n".join(line for i, line in enumerate(t.split("\n")) if i not in out[d]), len(out[d])) for d, t in rows}
     return {d: v for d, v in kept.items() if not v[1] or v[0].split()}
@@ -39,6 +39,12 @@ def test_matches_a_plain_search(spark, min_words):
     assert all((r.line, r["rank"]) == ("s", 1) for r in got)
 
 
+def test_a_repeat_goes_to_its_last_line(spark):
+    run = "\n".join(["a " * 60, "b " * 10, "", "c " * 10, "d " * 70, "", "e " * 80, "f"])
+    frame = spark.createDataFrame([(1, run), (2, run), (3, f"before\n{run}\nafter")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in L.remove_repeats(frame).collect()} == {1: run, 3: "before\nafter"}
+
+
 def test_repeated_rows_and_no_rows(spark):
     text = "w " * 60
     frame = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "q " * 60)], "doc_id long, text string")
