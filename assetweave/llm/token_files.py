@@ -9,6 +9,7 @@ positions alone, or the ids of a few documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -41,6 +42,8 @@ FILE_LAYOUT = {
 BYTE_SIGNS = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if chr(b) == " " or not chr(b).isprintable())}
 # Signs that end words; only runs of up to a few of them are met, so their ids are remembered.
 SIGNS = ".,:;!?"
+# A line break between visible characters is a match of its own.
+LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 class FileEncoder:
@@ -56,9 +59,13 @@ class FileEncoder:
         word = part.removeprefix(" ")
         if word.isalpha():  # one match of the split pattern
             return [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(BYTE_SIGNS))]
-        head, line, tail = word.partition("\n")
-        if line and head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return [*array("I", self.words[head] if part != word else self.words.first(head)), *self._signs(line), *array("I", self.words.first(tail))]
+        head, *lines = LINE_BREAK.split(word)
+        if lines:
+            ids = array("I", self.words[head] if part != word else self.words.first(head)).tolist()
+            for line in lines:
+                ids += self._signs("\n")
+                ids += array("I", self.words.first(line))
+            return ids
         stem = word.rstrip(SIGNS)
         if stem.isalpha() and part != word:  # two matches: the letters, then the signs
             return [*array("I", self.words[stem]), *self._signs(word[len(stem):])]

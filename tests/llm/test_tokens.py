@@ -63,6 +63,14 @@ def test_token_files(spark, documents):
     assert any("DICTIONARY" in e for e in columns["tokens.list.element"].encodings)
 
 
+def test_many_lines_without_a_space():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.FileEncoder(file.read())
+    for text in ("word\n" * 5000, " " + "漢字。\n" * 5000 + "\nend", "one\n\ntwo\nthree \nfour\n five\n\x1c\nsix\nseven"):
+        assert np.frombuffer(encoder.words.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, documents):
     none = documents.limit(0)
     assert bpe.round_trip(none, bpe.read_ranks()).count() == 0
