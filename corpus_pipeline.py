@@ -7,7 +7,7 @@ DataFrame.  All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetweave.llm import bpe, decontamination, jaccard_join, line_dedup, quality_rules
@@ -16,14 +16,25 @@ from assetweave.operators.joins import guarded_broadcast
 from assetweave.sources.tables import read_table
 
 
+def _row() -> Column:
+    """Identity of a row, in order of ``doc_id`` with null last; never null itself."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """The texts with their row's identity as ``doc_id``."""
+    return docs.select(_row().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` isn't listed; a null one is never listed."""
-    return docs.join(guarded_broadcast(stored(unwanted.select("doc_id").distinct(), "unwanted")), "doc_id", "left_anti").select(*docs.columns)
+    """The rows whose identity isn't listed as ``doc_id``."""
+    listed = stored(unwanted.select(F.col("doc_id").alias("_row")).distinct(), "unwanted")
+    return docs.withColumn("_row", _row()).join(guarded_broadcast(listed), "_row", "left_anti").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that fail the base rules or that the weighted votes find bad."""
-    counted = quality_rules.text_counts(docs.select("doc_id", "text")).drop("text")
+    counted = quality_rules.text_counts(_identified(docs)).drop("text")
     return _without(docs, quality_rules.judge(stored(counted, "text-counts")).where("not kept"))
 
 
@@ -36,13 +47,23 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, jaccard_join.near_duplicates(docs).where("component_id <> doc_id"))
+    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Of rows with equal id and text one stays.
+    """
+    found = stored(jaccard_join.near_duplicates(_identified(docs)), "near-duplicates")
+    others = found.where("component_id <> doc_id").select("doc_id")
+    copies = found.where("component_id = doc_id and n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    copies = stored(copies.select("doc_id"), "copies")
+    if copies.isEmpty():
+        return _without(docs, others)
+    copied = docs.withColumn("_row", _row()).join(guarded_broadcast(copies.withColumnRenamed("doc_id", "_row")), "_row", "left_semi")
+    return _without(docs, others.union(copies)).union(copied.dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that benchmark phrases cover to a twentieth or more."""
-    return _without(docs, decontamination.contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated"))
+    return _without(docs, decontamination.contamination(_identified(docs), read_table(spark, folder, "benchmark")).where("contaminated"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

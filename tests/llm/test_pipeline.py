@@ -31,3 +31,20 @@ def test_stages(spark, tmp_dir):
     assert passage in repeats[110].text and passage not in repeats[111].text and repeats[111].n_chars == len(repeats[111].text)
     assert {r.doc_id for r in P.run(spark, tmp_dir).collect()} == set(left["byte-level BPE"])
     assert docs.where("n_tokens < 50").count() == 0
+
+
+def test_rows_with_a_missing_or_repeated_id(spark, tmp_dir):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(3000)]
+    a, b, c, item = (" ".join(rng.choices(vocabulary, k=120)).capitalize() + "." for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+
+    def left(stage, *rows):
+        out = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), tmp_dir)
+        return sorted(map(tuple, out.collect()), key=str)
+
+    bad = "!!! $$$ ||| " * 60
+    assert left(P.keep_good_texts, (1, a), (1, bad), (None, bad), (None, b)) == sorted([(1, a), (None, b)], key=str)
+    assert left(P.drop_benchmark_texts, (1, a), (1, item), (None, item), (None, b)) == sorted([(1, a), (None, b)], key=str)
+    rows = [(1, a), (1, a), (None, a + " end"), (2, b), (2, c), (3, c), (None, item), (None, item)]
+    assert left(P.keep_one_of_near_duplicates, *rows) == sorted([(1, a), (2, b), (2, c), (None, item)], key=str)
