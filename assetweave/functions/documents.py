@@ -47,12 +47,11 @@ def _dump(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def read_document(body: str) -> dict:
-    """Parse a JSON-LD object, renaming its keys on the way.
+def read_members(body: str) -> list[tuple]:
+    """Top-level keys of a JSON-LD object as written, each with its value, whose keys are renamed.
 
     The parser hands over objects from the inside out, so all of them get the
-    plain rule as they are closed; the outermost one, which comes last, is then
-    laid out again from its original keys.
+    plain rule as they are closed; the outermost one comes last.
     """
     members: list[tuple] = []
 
@@ -62,13 +61,24 @@ def read_document(body: str) -> dict:
 
     if not isinstance(json.loads(body, object_pairs_hook=closed), dict):
         raise ValueError("document body is not a JSON object")
+    return members
+
+
+def attribute_path(key: str) -> list[str]:
+    """Where a top-level key's value lies in the normalised document."""
+    *space, name = key.split(":", 1)
+    return [*space, name.replace(".", "_")]
+
+
+def read_document(body: str) -> dict:
+    """Parse a JSON-LD object, renaming its keys on the way."""
     document: dict = {}
-    for key, value in members:
-        *space, name = key.split(":", 1)
+    for key, value in read_members(body):
+        *space, name = attribute_path(key)
         level = document
         if space:
             level = document[space[0]] = document[space[0]] if isinstance(document.get(space[0]), dict) else {}
-        level[name.replace(".", "_")] = value
+        level[name] = value
     return document
 
 

@@ -138,6 +138,19 @@ def assets_from_documents(docs: DataFrame, asset_types: DataFrame, managers: Dat
                     "longitude", "latitude", "doc"))
 
 
+# Columns of the stored asset table that a document may leave out, with the attribute each comes from.
+OPTIONAL_COLUMNS = {"is_active": "AIMDBStatus_isActief", "toestand": "AIMToestand_toestand", "naam": "AIMNaamObject_naam",
+                    "naampad": "NaampadObject_naampad"}
+
+
+def asset_batch(assets: DataFrame) -> DataFrame:
+    """Current assets as a batch for the stored table; ``supplied`` lists the columns that each document holds, even as null."""
+    held = F.json_object_keys("doc")
+    supplied = [F.when(F.array_contains(held, attribute), F.lit(column)) for column, attribute in OPTIONAL_COLUMNS.items()]
+    return assets.select("asset_key", "assettype_key", *OPTIONAL_COLUMNS,
+                         F.array_compact(F.array(F.lit("assettype_key"), *supplied)).alias("supplied"))
+
+
 def with_type_names(assets: DataFrame, asset_types: DataFrame) -> DataFrame:
     """Add ``short_uri`` / ``type_uri`` of each asset's type (broadcast dimension)."""
     types = guarded_broadcast(asset_types.select(

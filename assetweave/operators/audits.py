@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetweave.functions.text import blank, strip_ws
@@ -12,7 +12,7 @@ from assetweave.operators.inspections import asset_role_agents, newest_inspectio
 from assetweave.operators.joins import guarded_broadcast
 from assetweave.operators.pairs import LS_TYPE, LSDEEL_TYPE
 from assetweave.operators.relations import migration_edges
-from assetweave.operators.trees import tree_members, tree_signatures
+from assetweave.operators.trees import placed_types, tree_members, tree_signatures
 
 SUPERVISED_TYPES = (BOARD_TYPE, LS_TYPE, LSDEEL_TYPE)
 
@@ -74,16 +74,11 @@ def migration_audit(assets: DataFrame, asset_types: DataFrame, edges: DataFrame)
                     "legacy_date", "successor_date", carried.alias("carried_over")))
 
 
-def _placed_types(structure: Column) -> Column:
-    """Each type of a level structure with its depth, as ``depth:type``."""
-    return F.flatten(F.transform(structure, lambda level, depth: F.transform(level, lambda name: F.concat_ws(":", depth.cast("string"), name))))
-
-
 def structure_drift(earlier: DataFrame, assets: DataFrame, asset_types: DataFrame) -> DataFrame:
     """Installation roots whose level structure differs between two loads, with the types gained and lost."""
     def structures(load: DataFrame, name: str) -> DataFrame:
         return tree_signatures(tree_members(load, asset_types)).select(
-            "root", F.col("structure_id").alias(f"{name}_id"), _placed_types(F.col("structure")).alias(f"{name}_types"))
+            "root", F.col("structure_id").alias(f"{name}_id"), placed_types(F.col("structure")).alias(f"{name}_types"))
 
     before = structures(earlier.withColumn("naampad_parts", F.split("naampad", "/")), "earlier")
     both = before.join(structures(assets, "later"), "root", "full")

@@ -25,30 +25,44 @@ def best_per_key(df: DataFrame, key: str | list[str], order: Column, keep: str =
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, key: str, order: Column | None = None) -> DataFrame:
+def upsert(target: DataFrame | None, batch: DataFrame, key: str, order: Column | None = None, supplied: str | None = None,
+           action: str | None = None, insert: bool = True) -> DataFrame:
     """Insert new keys and update the supplied attributes of existing ones.
 
     Within the batch the latest row per key (by ``order``) wins.  A column the
     batch supplies replaces the stored value (an explicit null included); a
     stored column the batch lacks keeps its value; new batch columns are added.
+    ``supplied`` names a batch column that lists the columns which each row
+    supplies, for batches whose rows leave out different ones.  ``action``
+    adds a column that says what became of the row: 'inserted', 'updated',
+    'unchanged' or 'kept' (not in the batch).  Without ``insert`` only
+    existing keys are patched.
     """
     if order is not None:
         batch = best_per_key(batch, key, order)
     if target is None:
-        return batch
-    supplied = [c for c in batch.columns if c != key]
-    kept = [c for c in target.columns if c != key and c not in supplied]
-    t = target.alias("t")
+        target = batch.drop(supplied or "").limit(0)
+    if action:
+        target = target.drop(action)
+    columns = [c for c in batch.columns if c not in (key, supplied)]
+    t = target.withColumn("_stored", F.lit(True)).alias("t")
     b = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-    joined = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full")
-    cols = [F.coalesce(F.col(f"b.{key}"), F.col(f"t.{key}")).alias(key)]
-    for c in supplied:
+    joined = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full" if insert else "left")
+    in_batch, stored = F.col("_in_batch").isNotNull(), F.col("_stored").isNotNull()
+    changed, out = F.lit(False), []
+    for c in columns:
+        new = F.col(f"b.{c}")
         if c in target.columns:
-            cols.append(F.when(F.col("b._in_batch"), F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            given = in_batch & F.array_contains(f"b.{supplied}", c) if supplied else in_batch
+            new = F.when(given, new).otherwise(F.col(f"t.{c}"))
+            changed = changed | ~new.eqNullSafe(F.col(f"t.{c}"))
         else:
-            cols.append(F.col(f"b.{c}").alias(c))
-    cols += [F.col(f"t.{c}").alias(c) for c in kept]
-    return joined.select(*cols)
+            changed = changed | new.isNotNull()
+        out.append(new.alias(c))
+    out += [F.col(f"t.{c}").alias(c) for c in target.columns if c != key and c not in columns]
+    if action:
+        out.append(F.when(~stored, "inserted").when(~in_batch, "kept").when(changed, "updated").otherwise("unchanged").alias(action))
+    return joined.select(F.coalesce(F.col(f"b.{key}"), F.col(f"t.{key}")).alias(key), *out)
 
 
 def update_by_key(target: DataFrame, patch: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Callable
 
@@ -15,42 +14,26 @@ from assetweave.operators import relations as R
 from assetweave.operators.details import detail_order
 from assetweave.operators.plan_links import eligible_assets, insert_absent, plan_links
 from assetweave.operators.report import REPORT_COLUMNS
+from assetweave.operators.tables import upsert
 from assetweave.plans.register import Register
+from assetweave.sources.pages import graph_records, next_cursor
+from assetweave.sources.stored import StoredTable, load_state, save_state
 
 PROGRESS = "_progress.json"
 
 
 class StepLog:
-    """Finished steps of a run, kept as a small JSON file in the run folder."""
+    """Progress of a run, kept as a small JSON file in the run folder."""
 
     def __init__(self, spark: SparkSession, run_dir: str):
         self.spark = spark
-        self.run_dir = run_dir
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path(os.path.join(run_dir, PROGRESS))
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path = os.path.join(run_dir, PROGRESS)
 
     def load(self) -> dict:
-        if not self._fs.exists(self._path):
-            return {}
-        jvm = self.spark.sparkContext._jvm
-        stream = self._fs.open(self._path)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine() or "{}")
-        finally:
-            stream.close()
+        return load_state(self.spark, self.path)
 
     def save(self, done: dict) -> None:
-        jvm = self.spark.sparkContext._jvm
-        tmp = jvm.org.apache.hadoop.fs.Path(os.path.join(self.run_dir, PROGRESS + ".tmp"))
-        out = self._fs.create(tmp, True)
-        try:
-            out.write(bytearray(json.dumps(done).encode("utf-8")))
-        finally:
-            out.close()
-        self._fs.delete(self._path, False)
-        self._fs.rename(tmp, self._path)
+        save_state(self.spark, self.path, done)
 
 
 def _steps(reg: Register, out: str) -> list[tuple[str, Callable[[], DataFrame]]]:
@@ -273,11 +256,48 @@ def write_catalog(catalog: DataFrame, out: str) -> DataFrame:
 
 
 def replace_assets(assets: DataFrame, pattern: str, out: str) -> DataFrame:
-    """Write the asset table without the rows whose name matches a case-insensitive LIKE pattern."""
+    """Replace the asset table at ``out`` by ``assets`` without names that match a case-insensitive LIKE pattern.
+
+    ``assets`` may be the table's own present rows.
+    """
     from assetweave.operators.filters import delete_like
 
-    delete_like(assets, pattern).write.mode("overwrite").parquet(out)
-    return assets.sparkSession.read.parquet(out)
+    return StoredTable(assets.sparkSession, out).replace(delete_like(assets, pattern))
+
+
+def update_assets(table: StoredTable, assets: DataFrame, insert: bool = True) -> DataFrame:
+    """Bring a stored asset table up to date with the current assets and return its new rows.
+
+    New assets are inserted, and stored ones take the attributes that their
+    document holds, nulls included; the rest stays as it is.  ``action`` says
+    what became of each row.  Without ``insert`` stored rows are patched only.
+    """
+    return table.replace(upsert(table.read(), A.asset_batch(assets), "asset_key", supplied="supplied", action="action", insert=insert))
+
+
+def load_graph_pages(pages: DataFrame, out: str, per_write: int = 1000, stop_before_save: bool = False) -> DataFrame:
+    """Write the records of landed cursor pages (``page_no``, ``value``) and return all records written so far.
+
+    Pages are taken in order, ``per_write`` at a time.  The last page's cursor is
+    saved once the records are written.  After a stop in between, the same
+    pages are written again to the same folder, so nothing is lost or doubled.
+    ``stop_before_save`` stops the run there (used to exercise resumes).
+    """
+    spark = pages.sparkSession
+    log = StepLog(spark, out)
+    while True:
+        done = log.load()
+        todo = pages.filter(F.col("page_no") > done["page_no"]) if done else pages
+        last = todo.select("page_no").orderBy("page_no").limit(per_write).agg(F.max("page_no")).first()[0]
+        if last is None:
+            break
+        folder = os.path.join(out, "records", f"after={done.get('page_no', 'start')}")
+        graph_records(todo.filter(F.col("page_no") <= last)).write.mode("overwrite").parquet(folder)
+        if stop_before_save:
+            raise RuntimeError(f"run stopped before the cursor of page {last} was saved")
+        cursor = next_cursor(todo.filter(F.col("page_no") == last)).first()[0]
+        log.save({"page_no": last, "next_cursor": cursor})
+    return spark.read.parquet(os.path.join(out, "records")).drop("after")
 
 
 def write_typed_edges(edges: DataFrame, out: str) -> DataFrame:

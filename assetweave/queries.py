@@ -22,16 +22,19 @@ from assetweave.operators import details as DT
 from assetweave.operators import dimensions as D
 from assetweave.operators import enrich as EN
 from assetweave.operators import filters as FL
+from assetweave.operators import history as H
 from assetweave.operators import inspections as I
 from assetweave.operators import pairs as PR
 from assetweave.operators import plan_links as PL
 from assetweave.operators import profiling as PF
+from assetweave.operators import reach as RE
 from assetweave.operators import relations as R
 from assetweave.operators import report as P
 from assetweave.operators import trees as TR
 from assetweave.plans import jobs as J
 from assetweave.plans.register import Register
 from assetweave.session import scratch_path
+from assetweave.sources.stored import StoredTable
 
 HOME_HOST = "https://otl.example.org/"
 DEFAULT_ROOT = "PCC0001"
@@ -205,8 +208,36 @@ def suggest_types(spark: SparkSession, folder: str, requested: str = "onderdeel#
     return FL.suggest_types(Register(spark, folder).asset_types, requested)
 
 
-def delete_assets_like(spark: SparkSession, folder: str, pattern: str = "pcc%") -> DataFrame:
-    return FL.delete_like(Register(spark, folder).assets, pattern).select("asset_key", "naam")
+def delete_assets_like(spark: SparkSession, folder: str, pattern: str = "pcc%", out: str | None = None) -> DataFrame:
+    """Write the asset table without the matching names to ``out`` and return what is left."""
+    out = out or scratch_path(spark, f"asset-table-{uuid.uuid4().hex[:12]}")
+    return J.replace_assets(Register(spark, folder).assets, pattern, out).select("asset_key", "naam")
+
+
+def upsert_assets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring the stored asset table at ``out`` up to date; a new one starts from the earlier load's rows."""
+    reg = Register(spark, folder)
+    table = StoredTable(spark, out or scratch_path(spark, f"asset-table-{uuid.uuid4().hex[:12]}"))
+    if table.read() is None:
+        table.replace(reg.table("earlier_assets"))
+    return J.update_assets(table, reg.assets).select("asset_key", "assettype_key", *A.OPTIONAL_COLUMNS, "action")
+
+
+def upsert_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows of the updated asset table per action."""
+    return upsert_assets(spark, folder, out).groupBy("action").agg(F.count("*").alias("rows"))
+
+
+def supply_reach(spark: SparkSession, folder: str, types=(A.BOARD_TYPE,)) -> DataFrame:
+    """All assets that each active board feeds, directly or through others."""
+    reg = Register(spark, folder)
+    return RE.supply_reach(reg.assets, reg.edges, reg.asset_types, list(types))
+
+
+def asset_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every asset in feed order, each with the attributes that it changed."""
+    reg = Register(spark, folder)
+    return H.asset_history(reg.asset_records, reg.asset_types)
 
 
 # -- graph checks and pairing -------------------------------------------------------------
@@ -306,6 +337,11 @@ def tree_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _labels(Register(spark, folder))
 
 
+def similar_structures(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Nearly equal installation structures, with the one to merge each pair into."""
+    return TR.similar_structures(tree_signatures(spark, folder), threshold)
+
+
 def inspect_tree(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
     reg = Register(spark, folder)
     return TR.inspect_tree(reg.assets, reg.asset_types, root)

@@ -10,6 +10,7 @@ from assetweave.operators.joins import guarded_broadcast
 
 PAGE_FIELDS = "struct<`from`: bigint, size: bigint, totalCount: bigint, data: array<string>>"
 GRAPH_FIELDS = "struct<`@graph`: array<string>>"
+CURSOR_FIELDS = "struct<next_cursor: string>"
 
 
 def read_graph_pages(pages: DataFrame, text: str = "value", keep: tuple = ()) -> DataFrame:
@@ -23,6 +24,19 @@ def read_graph_pages(pages: DataFrame, text: str = "value", keep: tuple = ()) ->
     return pages.select(*keep, F.posexplode(graph).alias("position", "body"))
 
 
+def next_cursor(pages: DataFrame, text: str = "value") -> DataFrame:
+    """The cursor that each page names for the one after it."""
+    return pages.select(F.from_json(F.col(text), CURSOR_FIELDS).getField("next_cursor").alias("next_cursor"))
+
+
+def graph_records(pages: DataFrame, text: str = "value") -> DataFrame:
+    """Records of cursor pages (``page_no``, JSON text) with their place, document id and the page's next cursor."""
+    cursor = F.from_json(F.col(text), CURSOR_FIELDS).getField("next_cursor")
+    records = read_graph_pages(pages.withColumn("next_cursor", cursor), text, keep=("page_no", "next_cursor"))
+    asset_id = F.from_json("body", "struct<`@id`: string>").getField("@id")
+    return records.select("page_no", F.col("position").alias("ordinal"), "next_cursor", asset_id.alias("asset_id"), "body")
+
+
 def read_offset_pages(pages: DataFrame, text: str = "value") -> DataFrame:
     """Records of ``{from, size, totalCount, data}`` pages, one row per data element.
 

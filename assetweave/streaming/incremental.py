@@ -22,7 +22,6 @@ deltas written so far into a new base.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -32,54 +31,19 @@ from pyspark.sql import functions as F
 from assetweave.functions.documents import assemble_documents, reduce_nodes, version_nodes
 from assetweave.operators.assets import assets_from_documents, known_type_versions
 from assetweave.operators.joins import feed_order
+from assetweave.sources.stored import exists, load_state, save_state
 
 FEED_SCHEMA = "page_no bigint, position int, cursor string, fetched_at timestamp, body string"
 MANIFEST = "_base.json"
 DELTAS = "delta"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _read_manifest(spark: SparkSession, state_dir: str) -> dict:
-    path, fs = _fs_path(spark, os.path.join(state_dir, MANIFEST))
-    if not fs.exists(path):
-        return {}
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return json.loads(reader.readLine() or "{}")
-    finally:
-        stream.close()
-
-
-def _write_manifest(spark: SparkSession, state_dir: str, manifest: dict) -> None:
-    path, fs = _fs_path(spark, os.path.join(state_dir, MANIFEST))
-    tmp, _ = _fs_path(spark, os.path.join(state_dir, f"{MANIFEST}.{uuid.uuid4().hex[:8]}.tmp"))
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(json.dumps(manifest).encode("utf-8")))
-    finally:
-        out.close()
-    fs.delete(path, False)
-    fs.rename(tmp, path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def _stored_parts(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Base (if any) and the deltas written after it, unreduced."""
-    manifest = _read_manifest(spark, state_dir)
+    manifest = load_state(spark, os.path.join(state_dir, MANIFEST))
     parts = []
     delta_dir = os.path.join(state_dir, DELTAS)
-    if _exists(spark, delta_dir):
+    if exists(spark, delta_dir):
         deltas = spark.read.parquet(delta_dir)
         if "upto" in manifest:
             deltas = deltas.filter(F.col("batch") > F.lit(manifest["upto"]))
@@ -107,13 +71,13 @@ def compact_state(spark: SparkSession, state_dir: str, reduce) -> str | None:
     manifest is replaced; folders of earlier bases and deltas stay in place.
     """
     delta_dir = os.path.join(state_dir, DELTAS)
-    if not _exists(spark, delta_dir):
+    if not exists(spark, delta_dir):
         return None
     upto = spark.read.parquet(delta_dir).agg(F.max("batch")).first()[0]
     merged = read_state(spark, state_dir, reduce)
     base = os.path.join(state_dir, f"base-{uuid.uuid4().hex[:12]}")
     merged.write.parquet(base)
-    _write_manifest(spark, state_dir, {"base": base, "upto": int(upto)})
+    save_state(spark, os.path.join(state_dir, MANIFEST), {"base": base, "upto": int(upto)})
     return base
 
 

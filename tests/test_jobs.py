@@ -69,3 +69,17 @@ def test_plan_links_of_assets_added_between_stop_and_restart(spark, tmp_dir):
     mark = J.StepLog(spark, tmp_dir).load()["mark"]
     done = [r.asset_key for r in J.load_plan_links_resumable(spark, links, eligible, tmp_dir, chunks=4).collect()]
     assert sorted(done) == keys and "0000" < mark < "0250"
+
+
+def test_graph_pages_stop_between_records_and_cursor(spark, tmp_dir):
+    responses = [(k, f'{{"@graph": [{{"@id": "a{k}"}}, {{"@id": "b", "x": {k}}}], "next_cursor": "c{k + 1}"}}') for k in range(7)]
+    pages = spark.createDataFrame([*responses, (7, '{"@graph": null, "next_cursor": "end"}'), (8, "{}")], "page_no long, value string")
+    first = pages.where("page_no < 3")
+    assert J.load_graph_pages(first, tmp_dir, per_write=2).count() == 6
+    assert J.StepLog(spark, tmp_dir).load() == {"page_no": 2, "next_cursor": "c3"}
+    with pytest.raises(RuntimeError):
+        J.load_graph_pages(pages.where("page_no < 4"), tmp_dir, stop_before_save=True)
+    got = J.load_graph_pages(pages, tmp_dir, per_write=3).collect()
+    assert sorted((r.page_no, r.ordinal, r.next_cursor, r.asset_id) for r in got) == sorted(
+        (k, place, f"c{k + 1}", name) for k in range(7) for place, name in enumerate((f"a{k}", "b")))
+    assert J.StepLog(spark, tmp_dir).load()["page_no"] == 8
