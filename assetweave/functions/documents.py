@@ -28,21 +28,14 @@ number of versions - meet to be assembled into the merged document.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NODE_TYPE = T.StructType([
-    T.StructField("path", T.ArrayType(T.StringType())),
-    T.StructField("kind", T.StringType()),   # 'o' object, 'v' any other value
-    T.StructField("value", T.StringType()),  # compact JSON text of a 'v' node
-    T.StructField("idx", T.IntegerType()),   # place among its siblings
-])
-NODES_TYPE = T.ArrayType(NODE_TYPE)
-
-
 def _dump(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
@@ -87,24 +80,40 @@ def normalize_text(body: str | None) -> str | None:
     return None if body is None else _dump(read_document(body))
 
 
-def document_nodes(doc: dict) -> list[dict]:
-    """Objects and non-object values of a document, addressed by key path."""
-    nodes: list[dict] = []
+PATH_SEP = "\u0001"
+# Rows whose versions are merged at a time before they leave the worker.
+MERGED_ROWS = 2000
 
-    def walk(obj: dict, path: list[str]) -> None:
-        for idx, (key, value) in enumerate(obj.items()):
-            here = path + [key]
-            if isinstance(value, dict):
-                nodes.append({"path": here, "kind": "o", "value": None, "idx": idx})
-                walk(value, here)
-            else:
-                nodes.append({"path": here, "kind": "v", "value": _dump(value), "idx": idx})
 
-    walk(doc, [])
-    return nodes
+def document_nodes(doc: dict, above: str = "") -> Iterator[tuple[str, str, str | None, int]]:
+    """(path, kind, value, place among its siblings) of each object ('o') and other value ('v', as compact JSON)."""
+    for place, (key, value) in enumerate(doc.items()):
+        path = above + key
+        if isinstance(value, dict):
+            yield path, "o", None, place
+            yield from document_nodes(value, path + PATH_SEP)
+        else:
+            yield path, "v", _dump(value), place
 
 
-PATH_SEP = "\u0001"
+def _merged_rows(keys: list, orders: list, bodies: list) -> tuple[list, list]:
+    """(key, path) of all nodes, and for each [kind, value, last order, last order of a plain value, (first order, place)]."""
+    merged: dict = {}
+    for key, order, body in zip(keys, orders, bodies):
+        if body is None:
+            continue
+        for path, kind, value, place in document_nodes(read_document(body)):
+            plain = order if kind == "v" else None
+            node = merged.get((key, path))
+            if node is None:
+                merged[key, path] = [kind, value, order, plain, (order, place)]
+                continue
+            if order > node[2]:
+                node[:3] = kind, value, order
+            if plain and (node[3] is None or plain > node[3]):
+                node[3] = plain
+            node[4] = min(node[4], (order, place))
+    return list(merged), list(merged.values())
 
 
 def assemble_nodes(paths, kinds, values, lp, lq, rp, rq, fp, fq, fi) -> str:
@@ -149,24 +158,12 @@ def assemble_nodes(paths, kinds, values, lp, lq, rp, rq, fp, fq, fi) -> str:
     return _dump(root)
 
 
-def _nodes_of(body: str | None):
-    if body is None:
-        return None
-    return document_nodes(read_document(body))
-
-
 @F.pandas_udf(T.StringType())
 def normalize_json(bodies: pd.Series) -> pd.Series:
     """Arrow-batched key normalisation of JSON bodies."""
     return bodies.map(normalize_text)
 
 
-@F.pandas_udf(NODES_TYPE)
-def json_nodes(bodies: pd.Series) -> pd.Series:
-    """Arrow-batched node cut of JSON bodies (after key normalisation)."""
-    return bodies.map(_nodes_of)
-
-
 def _int_or_none(values):
     return [None if v is None or v != v else int(v) for v in values]
 
@@ -184,17 +181,34 @@ def assemble_json(paths: pd.Series, kinds: pd.Series, values: pd.Series, lp: pd.
 
 
 def version_nodes(versions, key: str, order: Column, body: str = "body"):
-    """Nodes of every version, in the reduced-node layout (one entry each).
+    """Nodes of all versions, in the reduced-node layout.
 
-    Columns: key, path, win (kind, value), last, reset, first.
+    Versions of one key that a worker reads together are merged there, before
+    anything is shuffled.  ``order`` is a struct of ``page_no`` and
+    ``position``.  Columns: key, path, win (kind, value), last, reset, first.
     """
-    nodes = versions.select(F.col(key), order.alias("_ord"), F.explode(json_nodes(F.col(body))).alias("n"))
-    return nodes.select(
-        F.col(key), F.col("n.path").alias("path"),
-        F.struct(F.col("n.kind").alias("kind"), F.col("n.value").alias("value")).alias("win"),
-        F.col("_ord").alias("last"),
-        F.when(F.col("n.kind") == "v", F.col("_ord")).alias("reset"),
-        F.struct(F.col("_ord").alias("o"), F.col("n.idx").alias("i")).alias("first"))
+    rows = versions.select(F.col(key), order.getField("page_no").alias("page_no"), order.getField("position").alias("position"), F.col(body))
+    place = "struct<page_no:bigint,position:int>"
+    schema = (f"{key} {rows.schema[key].dataType.simpleString()}, path string, win struct<kind:string,value:string>, last {place}, reset {place}, "
+              f"first struct<o:{place},i:int>")
+
+    def places(orders: list) -> pa.StructArray:
+        parts = [pa.array([None if o is None else o[k] for o in orders], kind) for k, kind in enumerate((pa.int64(), pa.int32()))]
+        return pa.StructArray.from_arrays(parts, names=["page_no", "position"], mask=pa.array([o is None for o in orders]))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), MERGED_ROWS):
+                keys, pages, positions, bodies = (column.to_pylist() for column in batch.slice(start, MERGED_ROWS).columns)
+                names, nodes = _merged_rows(keys, list(zip(pages, positions)), bodies)
+                kinds, values, last, reset, first = zip(*nodes) if nodes else ((),) * 5
+                win = pa.StructArray.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
+                begin = pa.StructArray.from_arrays([places([f[0] for f in first]), pa.array([f[1] for f in first], pa.int32())], names=["o", "i"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([n[0] for n in names], batch.column(0).type), pa.array([n[1] for n in names], pa.string()), win, places(last), places(reset), begin],
+                    names=[key, "path", "win", "last", "reset", "first"])
+
+    return rows.mapInArrow(cut, schema)
 
 
 def reduce_nodes(nodes, key: str):
@@ -219,7 +233,7 @@ def assemble_documents(reduced, key: str):
     Arrow converts far more cheaply than arrays of nested structs.
     """
     per_key = reduced.groupBy(key).agg(F.collect_list(F.struct(
-        F.array_join("path", PATH_SEP).alias("p"), F.col("win.kind").alias("k"), F.col("win.value").alias("v"),
+        F.col("path").alias("p"), F.col("win.kind").alias("k"), F.col("win.value").alias("v"),
         F.col("last.page_no").alias("lp"), F.col("last.position").cast("long").alias("lq"),
         F.col("reset.page_no").alias("rp"), F.col("reset.position").cast("long").alias("rq"),
         F.col("first.o.page_no").alias("fp"), F.col("first.o.position").cast("long").alias("fq"),
@@ -233,10 +247,14 @@ def merge_versions(versions, key: str, order: Column, body: str = "body"):
 
     ``versions`` holds one row per version with the ``key`` column, a JSON
     ``body`` and a sortable ``order`` expression (latest = greatest).  Returns
-    (key, doc) with one row per key.  Identical replays share their order and
-    content and so merge to the same result as a single copy.
+    (key, doc) with one row per key.  Most keys have one version, which is its
+    own merged document; only the others are cut into nodes.  Identical replays
+    share their order and content and so count as one version.
     """
-    return assemble_documents(reduce_nodes(version_nodes(versions, key, order, body), key), key)
+    latest = versions.groupBy(key).agg(F.max_by(body, order).alias("body"), F.min(order).alias("first"), F.max(order).alias("last"))
+    single = latest.filter(F.col("first") == F.col("last")).select(key, normalize_json(F.col("body")).alias("doc"))
+    several = versions.join(latest.filter(F.col("first") < F.col("last")).select(key), key, "left_semi")
+    return single.unionByName(assemble_documents(reduce_nodes(version_nodes(several, key, order, body), key), key))
 
 
 _SANITIZE = None

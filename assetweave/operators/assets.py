@@ -34,6 +34,12 @@ DOC_FIELDS = (
 )
 
 
+# Columns of the asset table, and those stored with it so that reports needn't read the documents.
+VERTEX_COLUMNS = ("asset_key", "assettype_key", "is_active", "toestand", "naam", "naampad", "naampad_parts", "naampad_parent",
+                  "toezichtgroep_key", "toezichter_key", "beheerder_key", "longitude", "latitude", "doc")
+REPORT_COLUMNS = ("keuringsdatum", "resultaat_uri", "contract_links")
+
+
 def feed_heads(records: DataFrame, strict: bool = False) -> DataFrame:
     """Feed rows with their document key and type URI (one JVM parse).
 
@@ -111,7 +117,7 @@ def assets_from_documents(docs: DataFrame, asset_types: DataFrame, managers: Dat
     d = F.col("d")
     tz = d.getField("tz")
     naampad = d.getField("NaampadObject_naampad")
-    wkt, _ = pick_geometry(d)
+    wkt, wkt_source = pick_geometry(d)
     typed = parsed.select(
         "asset_key",
         d.getField("@type").alias("type_uri"),
@@ -123,7 +129,7 @@ def assets_from_documents(docs: DataFrame, asset_types: DataFrame, managers: Dat
         prefix_key(tz.getField("Toezicht_toezichtgroep").getField("DtcToezichtGroep_id"), 8).alias("toezichtgroep_key"),
         prefix_key(tz.getField("Toezicht_toezichter").getField("DtcToezichter_id"), 8).alias("toezichter_key"),
         tz.getField("Schadebeheerder_schadebeheerder").getField("DtcBeheerder_referentie").alias("beheer_ref"),
-        wkt.alias("wkt"), "doc")
+        wkt.alias("wkt"), wkt_source.alias("wkt_source"), *_report_columns(d), "doc")
     parts = F.col("naampad_parts")
     typed = typed.withColumn("naampad_parent", F.when(F.size(parts) >= 2, F.array_join(
         F.slice(parts, 1, F.size(parts) - 1), "/")))
@@ -133,9 +139,7 @@ def assets_from_documents(docs: DataFrame, asset_types: DataFrame, managers: Dat
     refs = guarded_broadcast(manager_refs(managers))
     return (typed.join(types, "type_uri", "inner")
             .join(refs, "beheer_ref", "left")
-            .select("asset_key", "assettype_key", "is_active", "toestand", "naam", "naampad", "naampad_parts",
-                    "naampad_parent", "toezichtgroep_key", "toezichter_key", "beheerder_key",
-                    "longitude", "latitude", "doc"))
+            .select(*VERTEX_COLUMNS, "wkt", "wkt_source", *REPORT_COLUMNS))
 
 
 # Columns of the stored asset table that a document may leave out, with the attribute each comes from.
@@ -176,11 +180,25 @@ def normalized_feed(records: DataFrame) -> DataFrame:
     return records.select("page_no", "position", normalize_json(F.col("body")).alias("doc"))
 
 
+def _report_columns(d: Column) -> tuple[Column, ...]:
+    """What reports need of a parsed document: inspection date and result, and the links to contracts."""
+    links = F.transform(d.getField("bs").getField("Bestek_bestekkoppeling"), lambda link: F.struct(
+        prefix_key(link["DtcBestekkoppeling_bestekId"]["DtcIdentificator_identificator"], 8).alias("contract_key"),
+        link["DtcBestekkoppeling_status"].alias("status_uri")))
+    return (d.getField("KeuringObject_keuringsdatum").alias("keuringsdatum"),
+            d.getField("ElektrischeKeuring_resultaat").alias("resultaat_uri"), links.alias("contract_links"))
+
+
+def with_report_columns(assets: DataFrame) -> DataFrame:
+    """``assets`` with the report columns, which loaded assets already hold; others have them read from their document."""
+    if set(REPORT_COLUMNS) <= set(assets.columns):
+        return assets
+    return assets.withColumn("_d", F.from_json(F.col("doc"), DOC_FIELDS)).select("*", *_report_columns(F.col("_d"))).drop("_d")
+
+
 def inspection_fields(assets: DataFrame) -> DataFrame:
-    """Inspection date text and result URI of assets (from the merged document)."""
-    d = F.from_json(F.col("doc"), DOC_FIELDS)
-    return assets.select("asset_key", d.getField("KeuringObject_keuringsdatum").alias("keuringsdatum"),
-                         d.getField("ElektrischeKeuring_resultaat").alias("resultaat_uri"))
+    """Inspection date text and result URI of assets."""
+    return with_report_columns(assets).select("asset_key", "keuringsdatum", "resultaat_uri")
 
 
 def contract_links(assets: DataFrame) -> DataFrame:
@@ -188,11 +206,8 @@ def contract_links(assets: DataFrame) -> DataFrame:
 
     Columns: link_key, asset_key, ordinal, contract_key, status, status_uri.
     """
-    d = F.from_json(F.col("doc"), DOC_FIELDS)
-    links = assets.select("asset_key", F.posexplode(d.getField("bs").getField("Bestek_bestekkoppeling")).alias("ordinal", "l"))
-    status_uri = F.col("l.DtcBestekkoppeling_status")
+    links = with_report_columns(assets).select("asset_key", F.posexplode("contract_links").alias("ordinal", "l"))
     return links.select(
         F.concat_ws("#", F.col("asset_key"), F.col("ordinal").cast("string")).alias("link_key"),
-        "asset_key", F.col("ordinal").cast("int").alias("ordinal"),
-        prefix_key(F.col("l.DtcBestekkoppeling_bestekId.DtcIdentificator_identificator"), 8).alias("contract_key"),
-        uri_tail(status_uri).alias("status"), status_uri.alias("status_uri"))
+        "asset_key", F.col("ordinal").cast("int").alias("ordinal"), "l.contract_key",
+        uri_tail(F.col("l.status_uri")).alias("status"), "l.status_uri")

@@ -71,7 +71,7 @@ def load_parties(spark: SparkSession, folder: str) -> DataFrame:
 # -- vertices and edges ---------------------------------------------------------
 
 def load_assets(spark: SparkSession, folder: str) -> DataFrame:
-    return Register(spark, folder).assets
+    return Register(spark, folder).assets.select(*A.VERTEX_COLUMNS)
 
 
 def contract_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,10 +360,7 @@ def short_uri(spark: SparkSession, folder: str, home: str = HOME_HOST) -> DataFr
 
 
 def pick_geometry(spark: SparkSession, folder: str) -> DataFrame:
-    assets = Register(spark, folder).assets
-    parsed = assets.select("asset_key", F.from_json(F.col("doc"), A.DOC_FIELDS).alias("d"))
-    wkt, source = A.pick_geometry(F.col("d"))
-    return parsed.select("asset_key", wkt.alias("wkt"), source.alias("source"))
+    return Register(spark, folder).assets.select("asset_key", "wkt", F.col("wkt_source").alias("source"))
 
 
 def reproject_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 import json
 
-from assetweave.functions.documents import (PATH_SEP, document_nodes, flatten_document, read_document,
+from assetweave.functions.documents import (document_nodes, flatten_document, read_document,
                                             offending_keys)
 from assetweave.functions.documents import assemble_nodes as _assemble
 
 
 def assemble_nodes(nodes):
     cols = {k: [n[k] for n in nodes] for k in ("kind", "value", "lp", "lq", "rp", "rq", "fp", "fq", "fi")}
-    return _assemble([PATH_SEP.join(n["path"]) for n in nodes], cols["kind"], cols["value"], cols["lp"], cols["lq"],
+    return _assemble([n["path"] for n in nodes], cols["kind"], cols["value"], cols["lp"], cols["lq"],
                      cols["rp"], cols["rq"], cols["fp"], cols["fq"], cols["fi"])
 
 
@@ -37,17 +37,16 @@ def _reduce(versions):
     """Reduce per path like the Spark job does, for one key."""
     by_path = {}
     for order, doc in versions:
-        for node in document_nodes(doc):
-            path = tuple(node["path"])
-            first = (order[0], order[1], node["idx"])
+        for path, kind, value, place in document_nodes(doc):
+            first = (order[0], order[1], place)
             cur = by_path.get(path)
-            reset = order if node["kind"] == "v" else None
+            reset = order if kind == "v" else None
             if cur is None:
-                by_path[path] = {"path": list(path), "kind": node["kind"], "value": node["value"], "last": order,
+                by_path[path] = {"path": path, "kind": kind, "value": value, "last": order,
                                  "reset": reset, "first": first}
                 continue
             if order > cur["last"]:
-                cur.update(kind=node["kind"], value=node["value"], last=order)
+                cur.update(kind=kind, value=value, last=order)
             if reset is not None and (cur["reset"] is None or reset > cur["reset"]):
                 cur["reset"] = reset
             cur["first"] = min(cur["first"], first)
@@ -88,3 +87,24 @@ def test_flatten_paths_values_and_duplicates():
     flat = {r["path"]: r["value"] for r in flatten_document(doc, "p")}
     assert flat == {"p__id": "k", "p_a_b_c": "later", "p_a_l": '[1,{"x":2}]', "p_a_e": "{}", "p_t": "true",
                     "p_n": None}
+
+
+def test_versions_merge_alike_however_they_are_dealt_out(spark, monkeypatch):
+    import random
+
+    from assetweave.functions import documents as D
+    from assetweave.operators.joins import feed_order
+    from tests.brute import deep_merge
+
+    rng = random.Random(8)
+    values = [1, None, "x", {}, {"c": 1}, {"c": {"d": 2}}, {"e": [1]}, [{"f": 1}]]
+    versions = [(rng.choice("abcdef"), page, rng.randrange(3), json.dumps({k: rng.choice(values) for k in rng.sample("pqrs", rng.randint(0, 4))}))
+                for page in range(80)] + [("single", 1, 9, '{"z": {"y": 1}, "b": null}'), ("none", 1, 8, None)]
+    expected = {"none": {}}
+    for key, *_, body in sorted(versions, key=lambda v: v[1:3]):
+        deep_merge(expected.setdefault(key, {}), json.loads(body or "{}"))
+    frame = spark.createDataFrame(versions + versions[::5], "k string, page_no long, position int, body string")
+    for rows in (3, D.MERGED_ROWS):
+        monkeypatch.setattr(D, "MERGED_ROWS", rows)
+        got = D.merge_versions(frame.repartition(4), "k", feed_order()).collect()
+        assert {r.k: json.loads(r.doc or "{}") for r in got} == expected and len(got) == len(expected)
