@@ -56,7 +56,8 @@ def flatten_documents(docs: DataFrame, key: str = "asset_key", prefix: str | Non
 
 def details_with_labels(details: DataFrame, assets: DataFrame, labels: DataFrame) -> DataFrame:
     """Detail rows with the board's label and the inspection's flattened attributes (long form)."""
-    flat = flatten_documents(assets.select(F.col("asset_key").alias("inspection_key"), "doc"), "inspection_key",
-                             prefix="keuring")
+    listed = details.select("inspection_key").distinct()
+    documents = assets.select(F.col("asset_key").alias("inspection_key"), "doc").join(listed, "inspection_key", "left_semi")
+    flat = flatten_documents(documents, "inspection_key", prefix="keuring")
     labelled = details.join(labels.select(F.col("asset_key").alias("uuid"), "label"), "uuid", "left")
     return labelled.join(flat, "inspection_key", "left").select("uuid", "inspection_key", "label", "path", "value")

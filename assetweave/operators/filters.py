@@ -109,8 +109,11 @@ def suggest_types(asset_types: DataFrame, requested: str, limit: int = 10) -> Da
     return cands.join(F.broadcast(exists), "_k", "left_anti").select("short_uri").distinct().orderBy("short_uri").limit(limit)
 
 
-def require_type(asset_types: DataFrame, requested: str) -> None:
-    """Fail with suggestions when ``requested`` is not a known type short URI."""
-    suggestions = [r.short_uri for r in suggest_types(asset_types, requested).collect()]
-    if suggestions or asset_types.filter(F.col("korteUri") == requested).limit(1).count() == 0:
-        raise ValueError(f"unknown asset type {requested!r}; did you mean: {', '.join(suggestions) or 'nothing similar'}")
+def require_types(asset_types: DataFrame, requested: list[str]) -> None:
+    """Fail with suggestions when one of ``requested`` is no known type (short URI or URI)."""
+    wanted = list(dict.fromkeys(requested))
+    held = asset_types.filter(F.col("korteUri").isin(wanted) | F.col("uri").isin(wanted)).select("korteUri", "uri").collect()
+    for name in wanted:
+        if not any(name in row[:] for row in held):
+            similar = ", ".join(row.short_uri for row in suggest_types(asset_types, name).collect())
+            raise ValueError(f"unknown asset type {name!r}; did you mean: {similar or 'nothing similar'}")

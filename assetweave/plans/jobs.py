@@ -128,6 +128,18 @@ def write_wide_details(long_rows: DataFrame, out: str) -> DataFrame:
     return long_rows.sparkSession.read.parquet(out)
 
 
+def export_details(details: DataFrame, long_rows: DataFrame, out: str) -> DataFrame:
+    """Write the detail report in report order and, beside it, one wide table with a column for each attribute.
+
+    Returns (table, rows, columns) of both as written.
+    """
+    spark = details.sparkSession
+    write_details(details, os.path.join(out, "details"))
+    write_wide_details(long_rows, os.path.join(out, "wide"))
+    tables = [(name, spark.read.parquet(os.path.join(out, name))) for name in ("details", "wide")]
+    return spark.createDataFrame([(name, table.count(), len(table.columns)) for name, table in tables], "table string, rows long, columns int")
+
+
 def store_positions(positions: DataFrame, out: str) -> DataFrame:
     """Persist feed positions for the next run and return what was stored."""
     positions.write.mode("overwrite").parquet(out)
@@ -190,24 +202,32 @@ def quarantine_feed(records: DataFrame, reasons: DataFrame, out: str) -> DataFra
     return stored.groupBy("reason").agg(F.count("*").alias("rows"))
 
 
-def refresh_type_flags(stored: DataFrame | None, fresh: DataFrame, out: str, mark: str | None = None) -> DataFrame:
-    """Write the asset type dimension, patching only the two feature flags of stored rows.
+def refresh_type_flags(fresh: DataFrame, out: str, per_write: int = 500, stop_after: int | None = None) -> DataFrame:
+    """Patch the two feature flags of the stored type table below ``out`` and add new types.
 
-    Rows whose uuid sorts before ``mark`` were handled by an earlier, stopped
-    run and are left as stored; other stored rows get the fresh flags; new
-    types are inserted whole.
+    Types are taken in uuid order, ``per_write`` at a time, and the last uuid is
+    saved after each write.  A rerun after a stop goes on behind it; one after
+    a finished run starts anew.  ``stop_after`` stops after that many writes
+    (used to exercise resumes).
     """
     from assetweave.operators.tables import insert_if_absent, update_by_key
 
-    todo = fresh if mark is None else fresh.filter(F.col("uuid") >= F.lit(mark))
-    if stored is None:
-        result = todo
-    else:
-        patched = update_by_key(stored, todo.select("type_key", "vplan_kenmerk", "aansluitpunt_kenmerk"), "type_key",
-                                ["vplan_kenmerk", "aansluitpunt_kenmerk"])
-        result = insert_if_absent(patched, todo, "type_key")
-    result.write.mode("overwrite").parquet(out)
-    return result.sparkSession.read.parquet(out)
+    spark = fresh.sparkSession
+    table, log, flags = StoredTable(spark, os.path.join(out, "types")), StepLog(spark, out), ["vplan_kenmerk", "aansluitpunt_kenmerk"]
+    writes = 0
+    while True:
+        mark = log.load().get("mark")
+        todo = (fresh if mark is None else fresh.filter(F.col("uuid") > mark)).orderBy("uuid").limit(per_write)
+        last = todo.agg(F.max("uuid")).first()[0]
+        if last is None:
+            log.save({})
+            return table.read() if table.current() else table.replace(fresh)
+        stored = table.read()
+        table.replace(insert_if_absent(None if stored is None else update_by_key(stored, todo, "type_key", flags), todo, "type_key"))
+        log.save({"mark": last})
+        writes += 1
+        if writes == stop_after:
+            raise RuntimeError(f"run stopped after type {last}")
 
 
 def load_plan_links_resumable(spark: SparkSession, links: DataFrame, eligible: DataFrame, out: str,

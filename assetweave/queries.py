@@ -35,6 +35,7 @@ from assetweave.plans import jobs as J
 from assetweave.plans.register import Register
 from assetweave.session import scratch_path
 from assetweave.sources.stored import StoredTable
+from assetweave.sources.tables import read_in_order
 
 HOME_HOST = "https://otl.example.org/"
 DEFAULT_ROOT = "PCC0001"
@@ -98,6 +99,7 @@ def migration_edges(spark: SparkSession, folder: str) -> DataFrame:
 def outbound_neighbours(spark: SparkSession, folder: str, rel_name: str = "HeeftKeuring",
                         src_type: str = A.BOARD_TYPE, dst_type: str = A.INSPECTION_TYPE) -> DataFrame:
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, [src_type, dst_type])
     src = A.active(A.assets_of_types(reg.assets, reg.asset_types, [src_type]))
     dst = A.active(A.assets_of_types(reg.assets, reg.asset_types, [dst_type]))
     return R.outbound_neighbours(reg.edges, src, dst, rel_name)
@@ -107,6 +109,7 @@ def outbound_neighbours(spark: SparkSession, folder: str, rel_name: str = "Heeft
 
 def latest_inspection(spark: SparkSession, folder: str, type_short_uri: str = A.BOARD_TYPE) -> DataFrame:
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, [type_short_uri])
     return I.latest_inspection(reg.assets, reg.edges, reg.asset_types, type_short_uri)
 
 
@@ -129,6 +132,7 @@ def routed_report(spark: SparkSession, folder: str, rules=None, type_short_uri:
                    cutoff=I.DEFAULT_CUTOFF) -> DataFrame:
     """Report rows with every routing column (resolved and canonical group, exclusion, sheet)."""
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, [type_short_uri])
     return P.inspection_report(reg.assets, reg.edges, reg.party_edges, reg.asset_types, reg.parties, reg.groups,
                                reg.contracts, rules, type_short_uri, cutoff)
 
@@ -175,6 +179,7 @@ def column_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_of_type(spark: SparkSession, folder: str, types=(A.BOARD_TYPE,)) -> DataFrame:
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, list(types))
     return FL.active_of_type(reg.assets, reg.asset_types, list(types))
 
 
@@ -231,6 +236,7 @@ def upsert_counts(spark: SparkSession, folder: str, out: str | None = None) -> D
 def supply_reach(spark: SparkSession, folder: str, types=(A.BOARD_TYPE,)) -> DataFrame:
     """All assets that each active board feeds, directly or through others."""
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, list(types))
     return RE.supply_reach(reg.assets, reg.edges, reg.asset_types, list(types))
 
 
@@ -245,11 +251,13 @@ def asset_history(spark: SparkSession, folder: str) -> DataFrame:
 def missing_hoortbij(spark: SparkSession, folder: str,
                      source_types=("onderdeel#Stroomkring", A.BOARD_TYPE), target_type: str = PR.LSDEEL_TYPE) -> DataFrame:
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, [*source_types, target_type])
     return PR.missing_relation(reg.assets, reg.edges, reg.asset_types, list(source_types), target_type)
 
 
 def missing_supervisor(spark: SparkSession, folder: str, type_short_uri: str = "onderdeel#Camera") -> DataFrame:
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, [type_short_uri])
     return PR.missing_role(reg.assets, reg.party_edges, reg.parties, reg.asset_types, type_short_uri)
 
 
@@ -285,8 +293,9 @@ def _tree_frames(reg: Register):
 
 
 def _labels(reg: Register) -> DataFrame:
-    catalog = _tree_frames(reg)[3]
-    return TR.tree_labels(catalog, TR.rank_labels(catalog))
+    members = TR.tree_members(reg.assets, reg.asset_types)
+    signatures = TR.tree_signatures(members)
+    return TR.tree_labels(members, signatures, TR.rank_labels(members, signatures))
 
 
 def inherit_tree_label(spark: SparkSession, folder: str, mode: str = "detail") -> DataFrame:
@@ -303,6 +312,13 @@ def detail_report_with_labels(spark: SparkSession, folder: str) -> DataFrame:
     return DT.details_with_labels(details, reg.assets, labels)
 
 
+def export_detail_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the ordered and the wide detail report to ``out`` and return their sizes."""
+    reg = Register(spark, folder)
+    details = DT.inspection_details(reg.assets, reg.edges, reg.party_edges, reg.parties, reg.asset_types)
+    return J.export_details(details, detail_report_with_labels(spark, folder), out or scratch_path(spark, f"detail-report-{uuid.uuid4().hex[:12]}"))
+
+
 def flatten_documents(spark: SparkSession, folder: str, prefix: str | None = None, drop=("_id", "_rev")) -> DataFrame:
     reg = Register(spark, folder)
     return DT.flatten_documents(reg.assets.select("asset_key", "doc"), "asset_key", prefix, drop)
@@ -427,8 +443,8 @@ def audit_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_uuid_column(spark: SparkSession, folder: str) -> DataFrame:
     reg = Register(spark, folder)
-    return PF.detect_uuid_column(reg.table("location_scores"), "location_scores").unionByName(
-        PF.detect_uuid_column(reg.table("infraction_sheet"), "infraction_sheet"))
+    sheets = [PF.detect_uuid_column(read_in_order(reg.spark, folder, name), name, order="_stored_order") for name in ("location_scores", "infraction_sheet")]
+    return sheets[0].unionByName(sheets[1])
 
 
 # Table links of the stored graph: plural names of the vertex tables that
@@ -566,6 +582,7 @@ def feed_replay_report(spark: SparkSession, folder: str) -> DataFrame:
 def supervision_audit(spark: SparkSession, folder: str, types=AU.SUPERVISED_TYPES) -> DataFrame:
     """Active boards whose supervising group is missing or contradictory."""
     reg = Register(spark, folder)
+    FL.require_types(reg.asset_types, list(types))
     groups = D.load_supervision_groups(reg.groups, reg.as_of)
     return AU.supervision_audit(reg.assets, reg.asset_types, groups, reg.party_edges, reg.parties, types)
 

@@ -16,8 +16,8 @@ the batch, not with the table):
 * assets keep reduced document nodes (see ``functions.documents``);
 * edges keep the latest version per edge key (a ``max_by`` on feed order).
 
-Readers reduce the base and the deltas together; ``compact_state`` folds the
-deltas written so far into a new base.
+Readers reduce the base and the deltas together.  A running load folds the
+deltas into a new base from time to time and removes what that replaced.
 """
 
 from __future__ import annotations
@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 from assetweave.functions.documents import assemble_documents, reduce_nodes, version_nodes
 from assetweave.operators.assets import assets_from_documents, known_type_versions
 from assetweave.operators.joins import feed_order
-from assetweave.sources.stored import exists, load_state, save_state
+from assetweave.sources.stored import exists, hadoop_path, load_state, save_state
 
 FEED_SCHEMA = "page_no bigint, position int, cursor string, fetched_at timestamp, body string"
 MANIFEST = "_base.json"
 DELTAS = "delta"
+COMPACT_EVERY = 20
 
 
 def _stored_parts(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -68,7 +69,7 @@ def compact_state(spark: SparkSession, state_dir: str, reduce) -> str | None:
     """Fold the base and all deltas so far into a new base; returns its folder.
 
     Readers switch to the new base (and to deltas written after it) when the
-    manifest is replaced; folders of earlier bases and deltas stay in place.
+    manifest is replaced.
     """
     delta_dir = os.path.join(state_dir, DELTAS)
     if not exists(spark, delta_dir):
@@ -81,8 +82,34 @@ def compact_state(spark: SparkSession, state_dir: str, reduce) -> str | None:
     return base
 
 
-def _append_batch(state_dir: str, batch_id: int, fresh: DataFrame) -> None:
-    fresh.write.mode("overwrite").parquet(os.path.join(state_dir, DELTAS, f"batch={batch_id}"))
+class StateWriter:
+    """Appends the batches of one run to a stored state and keeps the state small.
+
+    After every ``compact_every`` batches the deltas are folded into a new
+    base.  Folders that this run wrote and that a base has replaced are removed
+    at the compaction after that one, so frames read in between keep working.
+    Folders of earlier runs stay.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, reduce, compact_every: int = COMPACT_EVERY) -> None:
+        self.spark = spark
+        self.state_dir = state_dir
+        self.reduce = reduce
+        self.compact_every = compact_every
+        self.written: list[str] = []
+        self.replaced: list[str] = []
+
+    def append(self, batch_id: int, fresh: DataFrame) -> None:
+        """Write a batch; the same batch again replaces its first writing."""
+        folder = os.path.join(self.state_dir, DELTAS, f"batch={batch_id}")
+        fresh.write.mode("overwrite").parquet(folder)
+        self.written.append(folder)
+        if len(self.written) > self.compact_every:
+            base = compact_state(self.spark, self.state_dir, self.reduce)
+            for old in self.replaced:
+                path, fs = hadoop_path(self.spark, old)
+                fs.delete(path, True)
+            self.replaced, self.written = self.written, [base]
 
 
 def _stream(spark: SparkSession, source_dir: str, checkpoint: str, handle, max_files: int | None) -> None:
@@ -96,11 +123,13 @@ def _stream(spark: SparkSession, source_dir: str, checkpoint: str, handle, max_f
 
 
 def incremental_asset_load(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
-                           asset_types: DataFrame, max_files: int | None = None) -> None:
+                           asset_types: DataFrame, max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Stream asset feed files into the stored node state (restartable, idempotent)."""
+    state = StateWriter(spark, state_dir, reduce_asset_nodes, compact_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = known_type_versions(batch, asset_types)
-        _append_batch(state_dir, batch_id, reduce_nodes(version_nodes(versions, "asset_key", feed_order()), "asset_key"))
+        state.append(batch_id, reduce_nodes(version_nodes(versions, "asset_key", feed_order()), "asset_key"))
 
     _stream(spark, source_dir, checkpoint, handle, max_files)
 
@@ -134,13 +163,15 @@ def latest_per_edge(df: DataFrame) -> DataFrame:
 
 
 def incremental_edge_load(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
-                          to_edges, max_files: int | None = None) -> None:
+                          to_edges, max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Stream relation feed files into the stored edge table (latest version per key).
 
     ``to_edges`` turns a batch of feed rows into edge rows with ``edge_key``
     and ``ord`` (feed position), e.g. a bound ``load_asset_relations``.
     """
+    state = StateWriter(spark, state_dir, latest_per_edge, compact_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(state_dir, batch_id, to_edges(batch))
+        state.append(batch_id, to_edges(batch))
 
     _stream(spark, source_dir, checkpoint, handle, max_files)

@@ -8,6 +8,7 @@ from assetweave.operators import dimensions as D
 from assetweave.operators.plan_links import eligible_assets
 from assetweave.plans import jobs as J
 from assetweave.plans.register import Register
+from assetweave.sources.stored import StoredTable
 
 
 def test_quarantine_splits_feed(spark, odd, tmp_dir):
@@ -19,13 +20,19 @@ def test_quarantine_splits_feed(spark, odd, tmp_dir):
     assert counts == {r.reason: r.rows for r in reasons.groupBy("reason").agg(F.count("*").alias("rows")).collect()}
 
 
-def test_type_flags_patch_keeps_other_columns(spark, small, tmp_dir):
+def test_type_flags_patch_keeps_other_columns_and_resumes(spark, small, tmp_dir):
     fresh = D.load_asset_types(Register(spark, small).asset_types)
     stored = fresh.withColumn("naam", F.lit("kept")).withColumn("vplan_kenmerk", F.lit(None).cast("boolean"))
-    out = J.refresh_type_flags(stored, fresh, os.path.join(tmp_dir, "types")).collect()
-    assert all(r.naam == "kept" and r.vplan_kenmerk is not None for r in out)
-    resumed = J.refresh_type_flags(stored, fresh, os.path.join(tmp_dir, "types2"), mark="8").collect()
-    assert all((r.vplan_kenmerk is None) == (r.uuid < "8") for r in resumed)
+    table = StoredTable(spark, os.path.join(tmp_dir, "types"))
+    table.replace(stored)
+    with pytest.raises(RuntimeError):
+        J.refresh_type_flags(fresh, tmp_dir, per_write=5, stop_after=2)
+    done = sorted(r.uuid for r in fresh.collect())[:10]
+    assert J.StepLog(spark, tmp_dir).load() == {"mark": done[-1]}
+    assert {r.uuid for r in table.read().collect() if r.vplan_kenmerk is not None} == set(done)
+    out = J.refresh_type_flags(fresh, tmp_dir, per_write=7).collect()
+    assert all(r.naam == "kept" and r.vplan_kenmerk is not None for r in out) and len(out) == fresh.count()
+    assert J.StepLog(spark, tmp_dir).load() == {}
 
 
 def test_plan_links_resume_at_saved_mark(spark, small, tmp_dir):

@@ -79,3 +79,17 @@ def test_routed_outputs_partition_the_report(spark, small, tmp_dir):
     assert sum(counts.values()) == report.count()
     again = {r.sheet: r.rows for r in J.write_routed(report, os.path.join(tmp_dir, "routed")).collect()}
     assert again == counts
+
+
+def test_state_stays_small_over_many_batches(spark, tmp_dir):
+    rows = spark.range(100).selectExpr("'e' || id % 7 edge_key", "id value", "named_struct('page_no', id, 'position', 0) ord")
+    state = S.StateWriter(spark, tmp_dir, S.latest_per_edge, compact_every=5)
+    most = 0
+    for batch in range(100):
+        state.append(batch, rows.where(f"value = {batch}"))
+        if batch == 60:
+            state.append(60, rows.where("value = 60"))  # replayed after a stop
+        folders = [n for d in (tmp_dir, os.path.join(tmp_dir, S.DELTAS)) for n in os.listdir(d) if n.startswith(("base-", "batch="))]
+        most = max(most, len(folders))
+    assert most <= 14
+    assert {r.edge_key: r.value for r in S.loaded_edges(spark, tmp_dir).collect()} == {f"e{k % 7}": k for k in range(93, 100)}
