@@ -45,20 +45,23 @@ def test_memory_of_words_does_not_change_ids(monkeypatch):
         assert small.encode(text or "") == ranks.encoding.encode_to_numpy(text or "").tobytes() if len(text or "") < 9000 else True
 
 
-def test_token_files(spark, documents):
+def test_token_files(spark, documents, tmp_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "GROUP_TOKENS", 2000)
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
     with open(path, encoding="utf-8") as file:
-        tokens = token_files.write_tokens(documents, file.read())
-    got = token_files.with_checksum(token_files.positions(tokens)).orderBy("doc_id").collect()
+        files = token_files.write_tokens(documents, file.read(), f"file://{tmp_dir}")
+    got = token_files.read_digests(files, f"file://{tmp_dir}").orderBy("doc_id").collect()
     start = 0
     for row, (_, text) in zip(got, sorted((k * 7 % 1000, t) for k, t in enumerate(texts())), strict=True):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         start += len(ids)
-    file = next(f for f in glob.glob(f"{tokens.inputFiles()[0].removeprefix('file://')}"))
-    columns = {c.path_in_schema: c for c in map(pq.ParquetFile(file).metadata.row_group(0).column, range(5))}
+    tokens = spark.read.parquet(tmp_dir)
+    assert tokens.agg({"n_tokens": "sum"}).first()[0] == start
+    file = sorted(glob.glob(f"{tmp_dir}/tokens-*"))[0]
+    columns = {c.path_in_schema: c for c in map(pq.ParquetFile(file).metadata.row_group(0).column, range(4))}
     assert "DELTA_BINARY_PACKED" in columns["offset"].encodings and columns["offset"].has_offset_index
     assert any("DICTIONARY" in e for e in columns["tokens.list.element"].encodings)
 
@@ -71,8 +74,9 @@ def test_many_lines_without_a_space():
         assert np.frombuffer(encoder.words.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_empty_table(spark, documents):
+def test_empty_table(spark, documents, tmp_dir):
     none = documents.limit(0)
     assert bpe.round_trip(none, bpe.read_ranks()).count() == 0
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
-        assert token_files.positions(token_files.write_tokens(none, file.read())).count() == 0
+        files = token_files.write_tokens(none, file.read(), f"file://{tmp_dir}")
+    assert token_files.read_digests(files, f"file://{tmp_dir}").count() == 0
