@@ -40,12 +40,13 @@ class WordMemory(dict):
     """Maps a word to the ids of the word with a leading space, encoding it when it is new.
 
     Half of the room is for words met lately.  When it is full, the older half
-    is forgotten, so frequent words stay.
+    is forgotten, so frequent words stay.  ``room`` is ``MEMORY_WORDS`` unless given.
     """
 
-    def __init__(self, encode_part: Callable[[str], list[int]]) -> None:
+    def __init__(self, encode_part: Callable[[str], list[int]], room: int | None = None) -> None:
         super().__init__()
         self.encode_part = encode_part
+        self.room = room
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -58,7 +59,7 @@ class WordMemory(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self) > MEMORY_WORDS // 2:
+        if len(self) > (self.room or MEMORY_WORDS) // 2:
             self.older = dict(self)
             self.clear()
         first, *words = SAFE_CUT.split(text)

@@ -48,6 +48,8 @@ SPACE_SIGN = chr(BYTE_SIGNS[ord(" ")])
 ASCII_MATCH = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 # A line break between visible characters is a match of its own.
 LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+# Words that a worker remembers at most, at about 200 bytes each.
+MEMORY_WORDS = 1_600_000
 # Matches other than a word after a space that a worker remembers at most.
 MEMORY_MATCHES = 100_000
 
@@ -59,7 +61,7 @@ class FileEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.words = WordMemory(self._part)
+        self.words = WordMemory(self._part, MEMORY_WORDS)
         self.matches: dict[str, list[int]] = {}
 
     def _part(self, part: str) -> list[int]:
