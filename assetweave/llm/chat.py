@@ -41,8 +41,13 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    """Undo ``escape``."""
-    return _ESCAPED.sub(r"\1", text)
+    """Undo ``escape`` and ``escape_role``."""
+    return _ESCAPED.sub(lambda m: "\n" if m[1] == "n" else m[1], text)
+
+
+def escape_role(role: str) -> str:
+    """A role on one line: ``escape`` never puts a backslash before an n, so that stands for a line break."""
+    return escape(role).replace("\n", "\\n")
 
 
 class Turn(NamedTuple):
@@ -82,9 +87,8 @@ class Windows:
     def add(self, turn: Turn) -> Iterator[tuple[int, list[Turn]]]:
         if self.first and turn.role == SYSTEM:
             self.system = turn
-        head = self.system.tokens if self.system and not self.first else 0
         self.first = False
-        if len(self.turns) > self.old and head + self.sums[-1] + turn.tokens > self.budget:
+        if len(self.turns) > self.old and self.sums[-1] + turn.tokens > self.budget:
             yield self.close()
             self._keep_history(turn.tokens)
         self.turns.append(turn)
@@ -113,8 +117,7 @@ def format_windows(conversations: DataFrame, ranks: bytes, budget: int = WINDOW_
     Columns: ``conv_id``, ``window`` (from 0), ``text``, ``n_tokens``,
     ``n_repeated`` (turns at the start that an earlier window has) and ``loss``
     (character ranges to learn, end excluded).  Turns are ordered by ``turn``,
-    null first, then role and text.  A null role or text is empty, and a line
-    break in a role becomes a space.  A turn over the budget has a window
+    null first, then role and text.  A null role or text is empty.  A turn over the budget has a window
     without history.  Rows are streamed in order, so a very long conversation
     needs no more memory than a short one.
     """
@@ -151,7 +154,7 @@ def format_windows(conversations: DataFrame, ranks: bytes, budget: int = WINDOW_
                     if open_windows is not None:
                         row(*open_windows.close())
                     conv, open_windows, number = conv_id, Windows(budget, history), 0
-                role, text = escape((role.as_py() or "").replace("\n", " ")), escape(text.as_py() or "")
+                role, text = escape_role(role.as_py() or ""), escape(text.as_py() or "")
                 turn = Turn(role, text, len(codec.encode(f"{BEGIN}{role}\n{text}{END}")) // 4)
                 for closed in open_windows.add(turn):
                     row(*closed)

@@ -39,13 +39,13 @@ class Record(NamedTuple):
     payload: bytes
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
     """One record as a gzip member; a revisit has the HTTP headers and no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _RECORD_ID % page_id,
+        "WARC-Record-ID": _RECORD_ID % ("" if page_id is None else page_id),
         "WARC-Date": date,
         "WARC-Payload-Digest": "sha256:" + hashlib.sha256(payload).hexdigest(),
         "Content-Type": "application/http;msgtype=response",
@@ -149,7 +149,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     rows = []
                     for record in read_records(stream):
                         rows.append({
-                            "page_id": int(record.headers["WARC-Record-ID"][10:-1]),
+                            "page_id": int(record.headers["WARC-Record-ID"][10:-1]) if record.headers["WARC-Record-ID"] != _RECORD_ID % "" else None,
                             "url": record.headers.get("WARC-Target-URI"),
                             "payload_bytes": int(record.http["Content-Length"]),
                             "payload_digest": record.headers["WARC-Payload-Digest"].removeprefix("sha256:"),

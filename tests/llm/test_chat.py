@@ -19,7 +19,7 @@ def test_round_trip(spark, budget, history):
         for turn in range(rng.choice([1, 2, 7, 60])):
             role = "system" if turn == 0 and conv % 2 else ["user", "assistant"][turn % 2]
             rows.append((conv, turn, role, "".join(rng.choices(PIECES, k=rng.choice([0, 1, 6, 30])))))
-    rows += [(90, None, "user", None), (90, 1, None, "x"), (91, 0, "assistant", None), (None, 0, "user", "lost")]
+    rows += [(90, None, "user", None), (90, 1, None, "x"), (91, 0, "assistant", None), (None, 0, "user", "lost"), (92, 0, "two\nlines\\n", "x")]
     frame = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, window int")
     windows = chat.format_windows(frame, bpe.read_ranks(), budget, history)
     got = {r.conv_id: r for r in chat.read_back(windows).collect()}
@@ -39,3 +39,11 @@ def test_round_trip(spark, budget, history):
 def test_no_rows(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.read_back(chat.format_windows(none, bpe.read_ranks())).count() == 0
+
+
+@pytest.mark.parametrize("system", [0, 1500, 2100])
+def test_windows_are_full(system):
+    windows, closed = chat.Windows(4096, 512), []
+    for turn in [chat.Turn("system", "", system), *[chat.Turn("user", "", 200)] * 100]:
+        closed += windows.add(turn)
+    assert closed and all(4096 - 200 < sum(t.tokens for t in turns) <= 4096 for _, turns in closed)

@@ -30,6 +30,12 @@ def test_round_trip(spark, tmp_dir, monkeypatch):
     assert W.read_archives(W.write_archives(frame.limit(0), tmp_dir), tmp_dir).count() == 0
 
 
+def test_pages_without_an_id(spark, tmp_dir):
+    frame = spark.createDataFrame([(None, "u", "x" * 200), (None, None, None), (5, "u", "x" * 200)], "page_id long, url string, html string")
+    rows = W.read_archives(W.write_archives(frame, tmp_dir), tmp_dir).collect()
+    assert sorted((str(r.page_id), r.payload_bytes, r.record_type) for r in rows) == [("5", 200, "response"), ("None", 0, "response"), ("None", 200, "response")]
+
+
 def test_records_are_verified():
     good = W.record_bytes(1, "u", b"payload", None)
     assert [r.payload for r in W.read_records(io.BytesIO(good * 3))] == [b"payload"] * 3
