@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assetweave.functions.geometry import point_xyz
 from assetweave.functions.text import blank, strip_ws
 from assetweave.operators.assets import BOARD_TYPE, active, assets_of_types, with_type_names
 from assetweave.operators.details import flatten_documents
 from assetweave.operators.inspections import asset_role_agents, newest_inspections
 from assetweave.operators.joins import guarded_broadcast
+from assetweave.operators.nearest import nearest_places
 from assetweave.operators.pairs import LS_TYPE, LSDEEL_TYPE
 from assetweave.operators.relations import migration_edges
 from assetweave.operators.trees import placed_types, tree_members, tree_signatures
@@ -74,6 +76,32 @@ def migration_audit(assets: DataFrame, asset_types: DataFrame, edges: DataFrame)
                     "legacy_date", "successor_date", carried.alias("carried_over")))
 
 
+def migration_losses(assets: DataFrame, asset_types: DataFrame, edges: DataFrame) -> DataFrame:
+    """Attribute values of migrated legacy boards that none of their successors has a value for.
+
+    Only documents of legacy boards with an active successor, and of these
+    successors, are flattened.  Empty texts and empty lists are values.
+    """
+    legacy = active(assets_of_types(assets, asset_types, [LS_TYPE, LSDEEL_TYPE])).select(F.col("asset_key").alias("legacy_key"), "doc")
+    boards = active(assets_of_types(assets, asset_types, [BOARD_TYPE])).select(F.col("asset_key").alias("successor_key"), "doc")
+    moved = (migration_edges(edges).select(F.col("src_key").alias("legacy_key"), F.col("dst_key").alias("successor_key")).distinct()
+             .join(boards.select("successor_key"), "successor_key", "left_semi"))
+    old = flatten_documents(legacy.join(moved, "legacy_key", "left_semi"), "legacy_key").filter(F.col("value").isNotNull())
+    new = flatten_documents(boards.join(moved, "successor_key", "left_semi"), "successor_key").filter(F.col("value").isNotNull())
+    carried = moved.join(new.select("successor_key", "path"), "successor_key").select("legacy_key", "path")
+    return old.join(carried, ["legacy_key", "path"], "left_anti").select("legacy_key", "path", "value")
+
+
+def suggest_successors(assets: DataFrame, asset_types: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nearest active board to each legacy board without an active successor (nulls where a position is missing)."""
+    waiting = migration_audit(assets, asset_types, edges).filter("status <> 'migrated'").select("legacy_key")
+    x, y, _ = point_xyz(F.col("wkt"))
+    placed = assets.select("asset_key", x.alias("x"), y.alias("y")).filter("x is not null and y is not null")
+    boards = active(assets_of_types(assets, asset_types, [BOARD_TYPE])).select("asset_key")
+    found = nearest_places(placed.join(waiting.toDF("asset_key"), "asset_key", "left_semi"), placed.join(boards, "asset_key", "left_semi"))
+    return waiting.join(found.toDF("legacy_key", "successor_key", "distance_m"), "legacy_key", "left")
+
+
 def structure_drift(earlier: DataFrame, assets: DataFrame, asset_types: DataFrame) -> DataFrame:
     """Installation roots whose level structure differs between two loads, with the types gained and lost."""
     def structures(load: DataFrame, name: str) -> DataFrame:

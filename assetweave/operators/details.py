@@ -19,22 +19,28 @@ def detail_order() -> tuple:
     return (F.asc_nulls_first("naampad"), F.desc_nulls_last("keuringsdatum"), F.asc_nulls_first("inspection_key"))
 
 
-def inspection_details(assets: DataFrame, edges: DataFrame, party_edges: DataFrame, parties: DataFrame,
-                       asset_types: DataFrame) -> DataFrame:
-    """One row per active board and active inspection, or one empty row for a board without any.
-
-    Group and supervisor are the names of the first agents (feed order) of the
-    board's active party edges in those roles.
-    """
+def board_inspections(assets: DataFrame, edges: DataFrame, asset_types: DataFrame) -> DataFrame:
+    """Every active inspection linked to an active board, once per pair: asset_key, inspection_key, keuringsdatum, resultaat."""
     boards = active(assets_of_types(assets, asset_types, [BOARD_TYPE]))
     insp = inspection_fields(active(assets_of_types(assets, asset_types, [INSPECTION_TYPE]))).select(
         F.col("asset_key").alias("dst_key"), "keuringsdatum", uri_tail(F.col("resultaat_uri")).alias("resultaat"))
-    hops = (edges.filter((F.col("rel_name") == HAS_INSPECTION) & (F.col("is_active") == F.lit(True)))
+    return (edges.filter((F.col("rel_name") == HAS_INSPECTION) & (F.col("is_active") == F.lit(True)))
             .select("src_key", "dst_key").distinct()  # several edges may link one pair
             .join(boards.select(F.col("asset_key").alias("src_key")), "src_key", "left_semi")
             .join(insp, "dst_key", "inner")
             .select(F.col("src_key").alias("asset_key"), F.col("dst_key").alias("inspection_key"),
                     "keuringsdatum", "resultaat"))
+
+
+def inspection_details(assets: DataFrame, edges: DataFrame, party_edges: DataFrame, parties: DataFrame,
+                       asset_types: DataFrame) -> DataFrame:
+    """One row per active board and active inspection, or one empty row for a board without any.
+
+    Group and supervisor are the names of the first agents (feed order) of the
+    board's active party edges in those roles.
+    """
+    boards = active(assets_of_types(assets, asset_types, [BOARD_TYPE]))
+    hops = board_inspections(assets, edges, asset_types)
     firsts = first_agent_per_role(party_edges, ("toezichtsgroep", "toezichter"), only_active=True)
     names = guarded_broadcast(parties.select("agent_key", "name"))
     rows = (boards.select("asset_key", "naampad").join(hops, "asset_key", "left")

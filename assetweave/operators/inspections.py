@@ -104,13 +104,23 @@ def active_contract_numbers(assets: DataFrame, contracts: DataFrame) -> DataFram
                          F.when(numbers.isNull(), 0).otherwise(F.size(numbers)).cast("int").alias("n_active"))
 
 
-def category(datum: Column, resultaat: Column, cutoff) -> Column:
-    """One of six compliance categories for an inspection date and result text."""
+def result_text(resultaat: Column) -> Column:
+    """Result in lower case without outer spaces; empty when it is missing or says that none is known."""
     r = F.lower(strip_ws(resultaat))
     is_blank = r.isNull() | (r == "") | r.contains("niet gekend") | (r == "geen keuring")
-    r = F.when(is_blank, F.lit("")).otherwise(r)
-    non_conform = (r.contains("niet-conform") | r.contains("niet conform") | r.contains("inbreuk")
-                   | r.startswith("niet-") | (r.contains("niet") & r.contains("conform")))
+    return F.when(is_blank, F.lit("")).otherwise(r)
+
+
+def is_non_conform(r: Column) -> Column:
+    """Whether a ``result_text`` reports an installation that failed its inspection."""
+    return (r.contains("niet-conform") | r.contains("niet conform") | r.contains("inbreuk")
+            | r.startswith("niet-") | (r.contains("niet") & r.contains("conform")))
+
+
+def category(datum: Column, resultaat: Column, cutoff) -> Column:
+    """One of six compliance categories for an inspection date and result text."""
+    r = result_text(resultaat)
+    non_conform = is_non_conform(r)
     cut = F.lit(as_date(cutoff))
     return (F.when(datum.isNull(), F.lit("geen keuring"))
             .when(datum <= cut,

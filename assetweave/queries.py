@@ -25,6 +25,7 @@ from assetweave.operators import filters as FL
 from assetweave.operators import history as H
 from assetweave.operators import inspections as I
 from assetweave.operators import pairs as PR
+from assetweave.operators import periods as PD
 from assetweave.operators import plan_links as PL
 from assetweave.operators import profiling as PF
 from assetweave.operators import reach as RE
@@ -240,6 +241,18 @@ def supply_reach(spark: SparkSession, folder: str, types=(A.BOARD_TYPE,)) -> Dat
     return RE.supply_reach(reg.assets, reg.edges, reg.asset_types, list(types))
 
 
+def suggest_installation(spark: SparkSession, folder: str) -> DataFrame:
+    """Installations of the nearest related assets, for active assets without a name path."""
+    reg = Register(spark, folder)
+    return RE.suggest_installation(reg.assets, reg.edges, reg.asset_types)
+
+
+def nonconform_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods between a failed inspection of a board and the next one that it passed."""
+    reg = Register(spark, folder)
+    return PD.board_periods(reg.assets, reg.edges, reg.asset_types)
+
+
 def asset_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of every asset in feed order, each with the attributes that it changed."""
     reg = Register(spark, folder)
@@ -598,6 +611,18 @@ def migration_counts(spark: SparkSession, folder: str) -> DataFrame:
     return migration_audit(spark, folder).groupBy("legacy_type", "status").agg(F.count("*").alias("rows"))
 
 
+def migration_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute values that only migrated legacy boards hold."""
+    reg = Register(spark, folder)
+    return AU.migration_losses(reg.assets, reg.asset_types, reg.edges)
+
+
+def suggest_successors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest new board to each legacy board without a successor."""
+    reg = Register(spark, folder)
+    return AU.suggest_successors(reg.assets, reg.asset_types, reg.edges)
+
+
 def structure_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Installation roots whose structure changed since the earlier load."""
     reg = Register(spark, folder)

@@ -66,3 +66,18 @@ def test_legacy_boards_and_supervision(spark, small):
     for r in q.supervision_audit(spark, small).collect():
         names = [(n or "").strip().lower() for n in (r.group_name, r.agent_name)]
         assert r.finding == ("missing" if names == ["", ""] else "conflict") and (names[0] != names[1] or names[0] == "")
+
+
+def test_migration_losses(spark, small):
+    live = {t: {r.asset_key for r in q.active_of_type(spark, small, [t]).collect()} for t in (*AU.SUPERVISED_TYPES,)}
+    successors = {}
+    for r in q.migration_edges(spark, small).collect():
+        if r.src_key in live[AU.LS_TYPE] | live[AU.LSDEEL_TYPE] and r.dst_key in live[AU.BOARD_TYPE]:
+            successors.setdefault(r.src_key, set()).add(r.dst_key)
+    filled = {}
+    for r in q.flatten_documents(spark, small).where("value is not null").collect():
+        filled.setdefault(r.asset_key, {})[r.path] = r.value
+    expected = {(old, path, value) for old, new in successors.items() for path, value in filled[old].items()
+                if not any(path in filled[key] for key in new)}
+    got = [tuple(r) for r in q.migration_losses(spark, small).collect()]
+    assert expected and set(got) == expected and len(got) == len(expected)
