@@ -38,19 +38,29 @@ def line_suffixes(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     passage of ``span`` lines and of each longer one, by one line each, for
     whose end no later start will do.
     """
-    lines = documents.select("doc_id", _document().alias("doc"), F.expr(f"""
-        filter(transform(split(text, '\\n'), (l, i) -> struct(i as line, xxhash64(l) as rank, regexp_count(l, r'{_WORD}') as words)),
-               l -> l.words > 0)""").alias("lines"))
-    reach = """aggregate(slice(lines.words, i + 1, {most}), struct(0 as words, 0 as span),
+    lines = f"""filter(transform(split(text, '\\n'), (l, i) -> struct(i as line, xxhash64(l) as rank, regexp_count(l, r'{_WORD}') as words)),
+                       l -> l.words > 0)"""
+    reach = """aggregate(slice(words, i + 1, {most}), struct(0 as words, 0 as span),
                          (a, w) -> if(a.words >= {least}, a, struct(a.words + w as words, a.span + 1 as span)),
                          a -> if(a.words >= {least}, a.span, null))"""
     spans = f"coalesce({reach.format(most=4, least=min_words)}, {reach.format(most=min_words, least=min_words)})"
-    placed = lines.withColumn("spans", F.expr(f"transform(lines, (l, i) -> {spans})"))
     # The next line's passage ends at its span; before that end, this line is the latest start.
     longest = "if(get(spans, place + 1) is null, size(lines) - place, greatest(spans[place], get(spans, place + 1), 2))"
-    return placed.select("doc_id", "doc", "lines", "spans", F.posexplode("lines").alias("place", "at")).select(
-        "doc_id", "doc", "place", "at.rank", "at.line", F.expr("spans[place]").alias("span"),
-        F.expr(f"if(spans[place] is null, null, slice(lines.line, place + spans[place], {longest} - spans[place] + 1))").alias("last_lines"))
+    last_lines = f"if(spans[place] is null, null, slice(numbers, place + spans[place], {longest} - spans[place] + 1))"
+    rows = f"transform(lines, (l, place) -> struct(place, l.rank, l.line, spans[place] as span, {last_lines} as last_lines))"
+    rows = _once("transform(words, (w, i) -> " + spans + ")", "spans", rows)
+    rows = _once(lines, "lines", _once("lines.words", "words", _once("lines.line", "numbers", rows)))
+    # Identities and finished rows come first, so that no text or array is repeated for each of its lines.
+    return documents.select("doc_id", _document().alias("doc"), F.expr(rows).alias("rows")).select("doc_id", "doc", F.inline("rows"))
+
+
+def _once(value: str, name: str, result: str) -> str:
+    """SQL of ``result`` with ``name`` standing for ``value``.
+
+    A column used in a lambda may be computed again for each element, which takes
+    time that grows with the square of an array.  A lambda's own variable isn't.
+    """
+    return f"get(transform(array({value}), {name} -> {result}), 0)"
 
 
 def _document():
@@ -102,11 +112,10 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     lines = repeated_passages(suffixes).select("doc", F.explode(F.sequence("line", "last_line")).alias("line"))
     removed = stored(lines.groupBy("doc").agg(F.collect_set("line").alias("_removed")), "removed-lines")  # no more than the document's own lines
     joined = documents.drop("n_removed_lines").withColumn("_doc", _document()).join(guarded_broadcast(removed.withColumnRenamed("doc", "_doc")), "_doc", "left")
-    kept = F.expr("""if(_removed is null, text, array_join(transform(
-        array_except(sequence(0, size(_lines) - 1), _removed), i -> _lines[i]), '\\n'))""")
-    return joined.withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n"))).withColumn("text", kept).where(
+    left = _once("split(text, '\\n')", "lines", "array_join(transform(array_except(sequence(0, size(lines) - 1), _removed), i -> lines[i]), '\\n')")
+    return joined.withColumn("text", F.expr(f"if(_removed is null, text, {left})")).where(
         f"_removed is null or text rlike r'{_WORD}'").withColumn(
-        "n_removed_lines", F.coalesce(F.size("_removed"), F.lit(0)).cast("long")).drop("_doc", "_lines", "_removed")
+        "n_removed_lines", F.coalesce(F.size("_removed"), F.lit(0)).cast("long")).drop("_doc", "_removed")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,3 +50,10 @@ def test_repeated_rows_and_no_rows(spark):
     frame = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "q " * 60)], "doc_id long, text string")
     assert sorted(str(r.doc_id) for r in L.remove_repeats(frame).collect()) == ["1", "1", "None"]
     assert L.remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_texts_of_very_many_lines(spark):
+    text = "\n".join(f"line {k} of a long text" for k in range(60_000))
+    frame = spark.createDataFrame([(1, text), (2, f"start\n{text}\nend")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in L.remove_repeats(frame).collect()}
+    assert got == {1: (text, 0), 2: ("start\nend", 60_000)}
