@@ -25,8 +25,9 @@ PHRASE_WORDS = 13
 NEAR_WORDS = 26
 # A term is the upper part of a word's fingerprint; the rest leaves room to sort by term and place at once.
 PLACE_BITS = 20
-# Benchmark words that a task holds at a time (8 bytes each); a larger benchmark is looked up in several passes.
-BLOCK_WORDS = 4_000_000
+# Benchmark words of one pass over the index; a larger benchmark takes several.  A task holds about 70 bytes for
+# each, and the driver several times that while it prepares them.
+BLOCK_WORDS = 1_000_000
 
 
 def build_index(documents: DataFrame) -> DataFrame:
@@ -34,6 +35,7 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     A null or empty text has no postings but stays in ``doc_ids``.  Documents
     of one segment are one place apart, so no phrase runs across two of them.
+    ``segment`` numbers the rows.
     """
     schema = f"doc_ids array<{documents.schema['doc_id'].dataType.simpleString()}>, n_words binary, terms binary, counts binary, steps binary"
 
@@ -54,7 +56,7 @@ def build_index(documents: DataFrame) -> DataFrame:
                     + [pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(row, ("u4", "u8", "u4", "u4"))],
                     names=["doc_ids", "n_words", "terms", "counts", "steps"])
 
-    return documents.select("doc_id", "text").mapInArrow(segments, schema)
+    return documents.select("doc_id", "text").mapInArrow(segments, schema).withColumn("segment", F.monotonically_increasing_id())
 
 
 def _sorted_postings(terms: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,19 +152,17 @@ def find_phrases(index: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORD
     """
     spark = index.sparkSession
     kind = index.schema["doc_ids"].dataType.elementType
-    schema = f"doc_id {kind.simpleString()}, n_words long, spans array<struct<first:long,last:long>>, items array<string>, near_items array<string>"
-    passes, several = None, False
+    schema = f"segment long, place int, doc_id {kind.simpleString()}, n_words long, spans array<struct<first:long,last:long>>, items array<string>, near_items array<string>"
+    passes, number = None, 0
     for number, phrases in enumerate(_blocks(benchmark, size)):
         found = index.mapInArrow(_lookup(spark.sparkContext.broadcast(phrases), slop), schema)
-        if number:
-            found = found.select("doc_id", F.lit(0).cast("long").alias("n_words"), "spans", "items", "near_items")
         passes = found if passes is None else passes.union(found)
-        several = number > 0
-    if not several:
-        return passes
-    together = passes.groupBy("doc_id").agg(
-        F.sum("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")])
+    if not number:
+        return passes.drop("segment", "place")
+    # Documents may share an id or have none, but each has a place of its own in the index.
+    together = passes.groupBy("segment", "place").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")]).drop("segment", "place")
     return together.withColumn("spans", F.expr("""
         aggregate(spans, cast(array() as array<struct<first:long,last:long>>), (done, s) ->
             if(size(done) > 0 and s.first <= done[size(done) - 1].last + 1,
@@ -189,7 +189,7 @@ def _lookup(shared, slop: int):
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
         for batch in batches:
-            for doc_ids, *parts in zip(*batch.columns):
+            for doc_ids, *parts, number in zip(*batch.columns):
                 segment = Segment(*(x.as_py() for x in parts))
                 window, start, near, near_document = segment.find(phrases, slop)
                 spans = _spans(start, start + phrases.length[window] - 1)
@@ -199,10 +199,10 @@ def _lookup(shared, slop: int):
                 n = len(segment.n_words)
                 ranges = pa.StructArray.from_arrays([pa.array(first, pa.int64()), pa.array(last, pa.int64())], names=["first", "last"])
                 yield pa.RecordBatch.from_arrays([
-                    doc_ids.values, pa.array(segment.n_words, pa.int64()),
+                    pa.array(np.full(n, number.as_py()), pa.int64()), pa.array(np.arange(n), pa.int32()), doc_ids.values, pa.array(segment.n_words, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), ranges),
                     _items(phrases, window, document, n), _items(phrases, near, near_document, n),
-                ], names=["doc_id", "n_words", "spans", "items", "near_items"])
+                ], names=["segment", "place", "doc_id", "n_words", "spans", "items", "near_items"])
 
     return matches
 

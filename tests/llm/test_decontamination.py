@@ -56,6 +56,15 @@ def test_matches_a_plain_scan(spark, monkeypatch, block_words):
     assert len(got) == len(documents)
 
 
+def test_rows_that_share_an_id_stay_apart_in_several_passes(spark, monkeypatch):
+    documents, items = made_up_tables()
+    rows = [(None if k % 3 == 0 else k % 5, t) for k, (_, t) in enumerate(documents)] + [(1, documents[61][1])] * 2
+    frame, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(str, D.contamination(frame, benchmark).collect()))
+    monkeypatch.setattr(D, "BLOCK_WORDS", 40)
+    assert sorted(map(str, D.contamination(frame, benchmark).collect())) == whole and len(whole) == len(rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
