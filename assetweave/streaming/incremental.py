@@ -99,8 +99,8 @@ class StateWriter:
         self.written: list[str] = []
         self.replaced: list[str] = []
 
-    def append(self, batch_id: int, fresh: DataFrame) -> None:
-        """Write a batch; the same batch again replaces its first writing."""
+    def append(self, batch_id: int, fresh: DataFrame) -> DataFrame:
+        """Write a batch and return it as read back; the same batch again replaces its first writing."""
         folder = os.path.join(self.state_dir, DELTAS, f"batch={batch_id}")
         fresh.write.mode("overwrite").parquet(folder)
         self.written.append(folder)
@@ -110,9 +110,11 @@ class StateWriter:
                 path, fs = hadoop_path(self.spark, old)
                 fs.delete(path, True)
             self.replaced, self.written = self.written, [base]
+        return self.spark.read.schema(fresh.schema).parquet(folder)
 
 
-def _stream(spark: SparkSession, source_dir: str, checkpoint: str, handle, max_files: int | None) -> None:
+def follow_files(spark: SparkSession, source_dir: str, checkpoint: str, handle, max_files: int | None) -> None:
+    """Hand all files of a folder that are new to ``checkpoint`` to ``handle``, in batches, then stop."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -131,7 +133,7 @@ def incremental_asset_load(spark: SparkSession, source_dir: str, state_dir: str,
         versions = known_type_versions(batch, asset_types)
         state.append(batch_id, reduce_nodes(version_nodes(versions, "asset_key", feed_order()), "asset_key"))
 
-    _stream(spark, source_dir, checkpoint, handle, max_files)
+    follow_files(spark, source_dir, checkpoint, handle, max_files)
 
 
 def loaded_edges(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -174,4 +176,4 @@ def incremental_edge_load(spark: SparkSession, source_dir: str, state_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.append(batch_id, to_edges(batch))
 
-    _stream(spark, source_dir, checkpoint, handle, max_files)
+    follow_files(spark, source_dir, checkpoint, handle, max_files)
