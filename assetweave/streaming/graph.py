@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetweave.functions.documents import assemble_documents, reduce_nodes, version_nodes
+from assetweave.functions.documents import assemble_documents, document_parts
 from assetweave.operators.assets import OPTIONAL_COLUMNS, asset_batch, assets_from_documents, known_type_versions
 from assetweave.operators.joins import feed_order
 from assetweave.operators.relations import derive_typed_edges, load_asset_relations
@@ -94,9 +94,9 @@ class GraphSync:
 
     def _take_assets(self, batch: DataFrame, batch_id: int) -> None:
         versions = known_type_versions(batch, self.asset_types)
-        keys = self.documents.append(batch_id, reduce_nodes(version_nodes(versions, "asset_key", feed_order()), "asset_key")).select("asset_key").distinct()
-        nodes = read_state(self.spark, self.documents.state_dir, lambda parts: reduce_asset_nodes(parts.join(keys, "asset_key", "left_semi")))
-        current = assets_from_documents(assemble_documents(nodes, "asset_key"), self.asset_types, self.managers)
+        keys = self.documents.append(batch_id, document_parts(versions, "asset_key", feed_order())).select("asset_key").distinct()
+        parts = read_state(self.spark, self.documents.state_dir, lambda parts: parts.join(keys, "asset_key", "left_semi"))
+        current = assets_from_documents(assemble_documents(parts, "asset_key"), self.asset_types, self.managers)
         stored = self.assets().join(keys, "asset_key", "left_semi")
         self.asset_table.put(upsert(stored, asset_batch(current), "asset_key", supplied="supplied"))
         relations = self.relations()

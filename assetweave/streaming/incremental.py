@@ -13,7 +13,7 @@ boundaries or on the order in which versions arrive, and a batch never
 rereads or rewrites what earlier batches stored (cost per batch grows with
 the batch, not with the table):
 
-* assets keep reduced document nodes (see ``functions.documents``);
+* assets keep their versions, merged where several came together (see ``functions.documents``);
 * edges keep the latest version per edge key (a ``max_by`` on feed order).
 
 Readers reduce the base and the deltas together.  A running load folds the
@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetweave.functions.documents import assemble_documents, reduce_nodes, version_nodes
+from assetweave.functions.documents import assemble_documents, document_parts, reduce_parts
 from assetweave.operators.assets import assets_from_documents, known_type_versions
 from assetweave.operators.joins import feed_order
 from assetweave.sources.stored import exists, hadoop_path, load_state, save_state
@@ -126,12 +126,12 @@ def follow_files(spark: SparkSession, source_dir: str, checkpoint: str, handle,
 
 def incremental_asset_load(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
                            asset_types: DataFrame, max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
-    """Stream asset feed files into the stored node state (restartable, idempotent)."""
+    """Stream asset feed files into the stored versions (restartable, idempotent)."""
     state = StateWriter(spark, state_dir, reduce_asset_nodes, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = known_type_versions(batch, asset_types)
-        state.append(batch_id, reduce_nodes(version_nodes(versions, "asset_key", feed_order()), "asset_key"))
+        state.append(batch_id, document_parts(versions, "asset_key", feed_order()))
 
     follow_files(spark, source_dir, checkpoint, handle, max_files)
 
@@ -145,16 +145,16 @@ def loaded_edges(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def loaded_assets(spark: SparkSession, state_dir: str, asset_types: DataFrame, managers: DataFrame) -> DataFrame:
-    """Current asset rows assembled from the stored node state."""
-    nodes = read_state(spark, state_dir, reduce_asset_nodes)
-    if nodes is None:
+    """Current asset rows assembled from the stored versions."""
+    parts = _stored_parts(spark, state_dir)
+    if parts is None:
         raise ValueError(f"no asset batch has been loaded into {state_dir}")
-    return assets_from_documents(assemble_documents(nodes, "asset_key"), asset_types, managers)
+    return assets_from_documents(assemble_documents(parts, "asset_key"), asset_types, managers)
 
 
 def reduce_asset_nodes(df: DataFrame) -> DataFrame:
-    """Reduction of stored asset nodes (per asset and path)."""
-    return reduce_nodes(df, "asset_key")
+    """Reduction of stored asset versions to one row per asset."""
+    return reduce_parts(df, "asset_key")
 
 
 def latest_per_edge(df: DataFrame) -> DataFrame:

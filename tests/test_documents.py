@@ -108,3 +108,14 @@ def test_versions_merge_alike_however_they_are_dealt_out(spark, monkeypatch):
         monkeypatch.setattr(D, "MERGED_ROWS", rows)
         got = D.merge_versions(frame.repartition(4), "k", feed_order()).collect()
         assert {r.k: json.loads(r.doc or "{}") for r in got} == expected and len(got) == len(expected)
+
+
+def test_no_more_rows_travel_than_versions(spark):
+    from assetweave.functions import documents as D
+    from assetweave.operators.joins import feed_order
+
+    versions = [("often", page, 0, json.dumps({"a": page, "b": {"c": 1, "d": 2}})) for page in range(50)] + [(f"once {k}", k, 1, '{"a": 1, "b": 2}') for k in range(5)]
+    frame = spark.createDataFrame(versions, "k string, page_no long, position int, body string").coalesce(1)
+    parts = D.document_parts(frame, "k", feed_order())
+    assert parts.count() == 6
+    assert {r.k: r.body is None for r in D.reduce_parts(parts.union(parts), "k").collect()} == {"often": True} | {f"once {k}": False for k in range(5)}
