@@ -1,11 +1,9 @@
 """Change history of assets: which attributes each delivered version changed.
 
-A version is cut into its objects and plain values, each with its path, and
-every one of them is compared with what the same path held before.  The feed is
-divided into stretches of pages.  Within a stretch an earlier entry is found
-by a window; the last entry before a stretch comes from a small table with one
-row for each path and stretch.  So an asset with very many versions is spread
-over many tasks and its versions never meet in one place.
+The versions of an asset are merged one after the other in feed order, and each
+value is compared with what the merged document held before.  An asset with
+very many versions is followed in stretches of pages, each of which starts from
+the document merged so far, so its versions never meet in one place.
 """
 
 from __future__ import annotations
@@ -13,18 +11,22 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetweave.functions.documents import PATH_SEP, attribute_path, read_members
+from assetweave.functions.documents import (
+    PATH_SEP, attribute_path, document_parts, merge_nodes, merged_document, merged_part, read_members, reduce_parts)
 from assetweave.operators.assets import known_type_versions
-from assetweave.operators.joins import guarded_broadcast
+from assetweave.operators.joins import feed_order, guarded_broadcast
 from assetweave.sources.stored import written
 
 STRETCH_PAGES = 64
-ENTRY_COLUMNS = "asset_key string, page_no long, position int, attribute string, path string, value binary"
+# Assets with more versions are followed in stretches.
+MANY_VERSIONS = 5000
+OUT_ROWS = 1000
 
 
 def _comparable(value):
@@ -43,72 +45,116 @@ def _digest(value) -> bytes:
     return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
-def attribute_entries(body: str) -> Iterator[tuple[str, str, bytes | None]]:
-    """(attribute, path, digest) of every object (null digest) and plain value in a document.
+def _same(old, new) -> bool:
+    return old == new if isinstance(old, str) and isinstance(new, str) else _digest(old) == _digest(new)
+
+
+def _merge_value(level: dict, key: str, new) -> bool:
+    """Merge ``new`` into ``level[key]`` and say whether that changed it."""
+    if key not in level:
+        level[key] = new
+        return True
+    old = level[key]
+    if isinstance(old, dict) and isinstance(new, dict):
+        return any([_merge_value(old, name, value) for name, value in new.items()])
+    level[key] = new
+    return isinstance(old, dict) or isinstance(new, dict) or not _same(old, new)
 
-    The attribute is named as written; paths are those of the normalised document.
-    """
-    def walk(name: str, path: str, value) -> Iterator[tuple[str, str, bytes | None]]:
-        if isinstance(value, dict):
-            yield name, path, None
-            for key, item in value.items():
-                yield from walk(name, path + PATH_SEP + key, item)
-        else:
-            yield name, path, _digest(value)
 
+def merge_version(merged: dict, body: str) -> list[str]:
+    """Merge a version into the normalised document ``merged``; returns the attributes, named as written, that it changed."""
+    names: dict[tuple, list] = {}
+    values: dict[tuple, object] = {}
     for name, value in read_members(body):
-        yield from walk(name, PATH_SEP.join(attribute_path(name)), value)
+        path = tuple(attribute_path(name))
+        names.setdefault(path, []).append(name)
+        values[path] = value
+    changed: set = set()
+    for path, value in values.items():
+        level = merged
+        if len(path) > 1:
+            level = merged[path[0]] = merged[path[0]] if isinstance(merged.get(path[0]), dict) else {}
+        if _merge_value(level, path[-1], value):
+            changed.update(names[path])
+    return sorted(changed)
+
+
+def _python_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), OUT_ROWS):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, OUT_ROWS).columns))
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, OUT_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*some), schema)], schema=schema)
+
+
+def _starts(versions: DataFrame) -> DataFrame:
+    """For each stretch of an asset the number of versions before it (``start``) and the document merged from them (``body``)."""
+    keyed = versions.withColumn("part_key", F.concat_ws(PATH_SEP, "asset_key", F.col("stretch").cast("string")))
+    counts = keyed.groupBy("part_key", "asset_key", "stretch").agg(F.count_distinct("page_no", "position").alias("n"))
+    parts = reduce_parts(document_parts(keyed, "part_key", feed_order()), "part_key").join(counts, "part_key")
+    schema = pa.schema([("asset_key", pa.string()), ("stretch", pa.int64()), ("start", pa.int64()), ("body", pa.string())])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for key, stretches in groupby(_python_rows(batches), lambda row: row[0]):
+                merged: dict = {}
+                start = 0
+                for _, stretch, n, *part in stretches:
+                    yield key, stretch, start, merged_document(merged)
+                    merge_nodes(merged, merged_part([tuple(part)]))
+                    start += n
+        return _batches(rows(), schema)
+
+    return (parts.select("asset_key", "stretch", "n", "page_no", "position", "body", "nodes").repartition("asset_key")
+            .sortWithinPartitions("asset_key", "stretch").mapInArrow(add_up, "asset_key string, stretch long, start long, body string"))
 
 
 def version_entries(versions: DataFrame) -> DataFrame:
-    """One row for each object and plain value of every version."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                rows = [(k, *entry) for k, body in enumerate(part.column(3)) for entry in attribute_entries(body.as_py())]
-                number, attribute, path, value = zip(*rows) if rows else ((),) * 4
-                keys = [part.column(k).take(pa.array(number, pa.int32())) for k in range(3)]
-                yield pa.RecordBatch.from_arrays(
-                    [*keys, pa.array(attribute, pa.string()), pa.array(path, pa.string()), pa.array(value, pa.binary())],
-                    names=["asset_key", "page_no", "position", "attribute", "path", "value"])
-
-    return versions.select("asset_key", "page_no", "position", "body").mapInArrow(cut, ENTRY_COLUMNS)
-
-
-def _replaced_objects(entries: DataFrame) -> DataFrame:
-    """An entry for every path that a version wiped out by giving a plain value where an object was."""
-    is_object = F.col("value").isNull()
-    mixed = entries.groupBy("asset_key", "path").agg(F.bool_or(is_object).alias("object"), F.bool_or(~is_object).alias("plain"))
-    # Few paths hold both; written first, so that their size is known when the joins are planned.
-    mixed = guarded_broadcast(written(mixed.filter("object and plain").select("asset_key", "path"), "mixed-paths"))
-    plain = entries.filter(~is_object).join(mixed, ["asset_key", "path"], "left_semi").select("asset_key", "path", "page_no", "position").distinct()
-    parts = F.split("path", PATH_SEP)
-    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), PATH_SEP))
-    below = (entries.join(mixed.select("asset_key").distinct(), "asset_key", "left_semi").filter(F.contains("path", F.lit(PATH_SEP)))
-             .select("asset_key", "path").distinct().select("asset_key", F.col("path").alias("below"), F.explode(above).alias("path")))
-    return plain.join(below, ["asset_key", "path"]).select(
-        "asset_key", "page_no", "position", F.lit(None).cast("string").alias("attribute"), F.col("below").alias("path"), F.lit(None).cast("binary").alias("value"))
-
-
-def _stretch():
-    return F.floor(F.col("page_no") / STRETCH_PAGES)
+    """All versions with their stretch, and a row without a place for what came before each stretch of an asset with many."""
+    if "fetched_at" not in versions.columns:
+        versions = versions.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    versions = versions.filter("asset_key is not null and page_no is not null")
+    often = versions.groupBy("asset_key").agg(F.count("*").alias("n")).filter(F.col("n") > MANY_VERSIONS)
+    # Few assets have so many; written first, so that their number is known when the joins are planned.
+    often = guarded_broadcast(written(often.select("asset_key", F.lit(True).alias("often")), "frequent-assets"))
+    page_stretch = F.floor(F.col("page_no") / STRETCH_PAGES).cast("long")
+    starts = _starts(versions.join(often, "asset_key", "left_semi").withColumn("stretch", page_stretch))
+    placed = versions.join(often, "asset_key", "left").select(
+        "asset_key", F.when(F.col("often"), page_stretch).otherwise(F.lit(0)).alias("stretch"), "page_no", "position",
+        F.unix_micros("fetched_at").alias("fetched"), F.lit(0).cast("long").alias("start"), "body")
+    return placed.unionByName(starts, allowMissingColumns=True)
+
+
+def followed_versions(entries: DataFrame) -> DataFrame:
+    """Every version with its number and the attributes that it changed, in code point order."""
+    schema = pa.schema([("asset_key", pa.string()), ("version", pa.int64()), ("page_no", pa.int64()), ("position", pa.int32()),
+                        ("fetched", pa.int64()), ("changed", pa.list_(pa.string()))])
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for (key, _), versions in groupby(_python_rows(batches), lambda row: row[:2]):
+                merged: dict = {}
+                number, last = 0, None
+                for _, _, page, position, fetched, start, body in versions:
+                    if page is None:
+                        merged, number = json.loads(body), start
+                    elif (page, position) != last:  # replays follow each other
+                        number, last = number + 1, (page, position)
+                        yield key, number, page, position, fetched, merge_version(merged, body)
+        return _batches(rows(), schema)
+
+    rows = entries.select("asset_key", "stretch", "page_no", "position", "fetched", "start", "body").repartition("asset_key", "stretch")
+    followed = rows.sortWithinPartitions("asset_key", "stretch", "page_no", "position", "fetched").mapInArrow(
+        follow, "asset_key string, version long, page_no long, position int, fetched long, changed array<string>")
+    return followed.select("asset_key", "version", "page_no", "position", F.timestamp_micros("fetched").alias("fetched_at"), "changed")
 
 
 def changed_attributes(entries: DataFrame) -> DataFrame:
-    """Per version (``page_no``, ``position``) the attributes whose value it changed, in code point order."""
-    # An entry without an attribute says that its path holds nothing from here on.
-    entry = F.struct(F.col("attribute").isNotNull().alias("held"), "value")
-    placed = entries.unionByName(_replaced_objects(entries)).withColumn("entry", entry).withColumn("stretch", _stretch())
-    keys = ["asset_key", "path", "stretch"]
-    earlier = F.lag("entry").over(Window.partitionBy(*keys).orderBy("page_no", "position"))
-    last = placed.groupBy(*keys).agg(F.max_by("entry", F.struct("page_no", "position")).alias("last"))
-    carried = last.select(*keys, F.lag("last").over(Window.partitionBy("asset_key", "path").orderBy("stretch")).alias("carried"))
-    before = F.coalesce("earlier", "carried")
-    same = F.coalesce(before.getField("held"), F.lit(False)) & before.getField("value").eqNullSafe(F.col("value"))
-    compared = placed.withColumn("earlier", earlier).join(carried, keys)
-    return compared.filter(F.col("attribute").isNotNull() & ~same).groupBy("page_no", "position").agg(
-        F.array_sort(F.collect_set("attribute")).alias("changed"))
+    """The versions (``page_no``, ``position``) that changed something, with the attributes they changed."""
+    return followed_versions(entries).filter(F.size("changed") > 0).select("page_no", "position", "changed")
 
 
 def asset_history(records: DataFrame, asset_types: DataFrame) -> DataFrame:
@@ -117,13 +163,4 @@ def asset_history(records: DataFrame, asset_types: DataFrame) -> DataFrame:
     Versions of unknown type are left out and replayed rows count once.  An
     attribute that a version leaves out is unchanged.
     """
-    versions = known_type_versions(records, asset_types)
-    changed = changed_attributes(written(version_entries(versions), "version-entries"))
-    places = versions.groupBy("asset_key", "page_no", "position").agg(F.min("fetched_at").alias("fetched_at")).withColumn("stretch", _stretch())
-    counts = places.groupBy("asset_key", "stretch").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("asset_key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("asset_key", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("asset_key", "stretch").orderBy("page_no", "position"))
-    return (places.withColumn("place", place).join(starts, ["asset_key", "stretch"]).join(changed, ["page_no", "position"], "left")
-            .select("asset_key", (F.col("start") + F.col("place")).alias("version"), "page_no", "position", "fetched_at",
-                    F.coalesce("changed", F.array().cast("array<string>")).alias("changed")))
+    return followed_versions(version_entries(known_type_versions(records, asset_types)))

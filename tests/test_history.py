@@ -46,6 +46,20 @@ def test_plain_values_and_objects_replace_each_other(spark, monkeypatch, pages):
     assert got == {(page, position): changed for (_, page, position), (_, changed) in plain(versions).items() if changed}
 
 
+@pytest.mark.parametrize("pages", [1, 3, 100])
+def test_assets_with_many_versions_are_followed_in_stretches(spark, monkeypatch, pages):
+    monkeypatch.setattr(H, "STRETCH_PAGES", pages)
+    monkeypatch.setattr(H, "MANY_VERSIONS", 4)
+    values = [{"a:B": {"x": 1, "y": {"z": 2}}, "n": 1}, {"a:B": 5}, {"a:B": {"x": 1}}, {"a:B": {"y": {"z": 2}}}, {"n": 2}, {"n": True}, {"a:B": {"y": None}}]
+    versions = [("often", page, 0, json.dumps(values[page % 7])) for page in range(20)] + [("seldom", page, 1, json.dumps(values[page])) for page in range(3)]
+    frame = spark.createDataFrame(versions + versions[::3], "asset_key string, page_no long, position int, body string")
+    entries = H.version_entries(frame)
+    got = {(r.asset_key, r.page_no, r.position): (r.version, r.changed) for r in H.followed_versions(entries).collect()}
+    assert got == plain(versions)
+    # No more rows than versions and stretches, however many attributes the versions hold.
+    assert entries.count() == frame.count() + -(-20 // pages)
+
+
 def test_numbers_of_equal_value_are_no_change():
     assert H._digest([1, {"a": 2.0}]) == H._digest([1.0, {"a": 2}]) != H._digest([1, {"a": 2.5}])
 
