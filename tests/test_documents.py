@@ -119,3 +119,13 @@ def test_no_more_rows_travel_than_versions(spark):
     parts = D.document_parts(frame, "k", feed_order())
     assert parts.count() == 6
     assert {r.k: r.body is None for r in D.reduce_parts(parts.union(parts), "k").collect()} == {"often": True} | {f"once {k}": False for k in range(5)}
+
+
+def test_workers_get_documents_in_short_batches(spark):
+    import pyarrow as pa
+
+    from assetweave.session import apply_job_settings
+
+    apply_job_settings(spark)
+    sizes = spark.range(0, 3000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([len(b)])], names=["n"]) for b in batches), "n long")
+    assert [r.n for r in sizes.collect()] == [1000, 1000, 1000]
