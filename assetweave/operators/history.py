@@ -66,7 +66,7 @@ def merge_version(merged: dict, body: str) -> list[str]:
     names: dict[tuple, list] = {}
     values: dict[tuple, object] = {}
     for name, value in read_members(body):
-        path = tuple(attribute_path(name))
+        path = attribute_path(name)
         names.setdefault(path, []).append(name)
         values[path] = value
     changed: set = set()

@@ -1,8 +1,13 @@
 import json
+import re
 
+import pyarrow as pa
+
+from assetweave.functions import documents as D
 from assetweave.functions.documents import (document_nodes, flatten_document, read_document,
                                             offending_keys)
 from assetweave.functions.documents import assemble_nodes as _assemble
+from assetweave.operators.assets import assets_from_documents, known_type_versions
 
 
 def assemble_nodes(nodes):
@@ -129,3 +134,34 @@ def test_workers_get_documents_in_short_batches(spark):
     apply_job_settings(spark)
     sizes = spark.range(0, 3000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([len(b)])], names=["n"]) for b in batches), "n long")
     assert [r.n for r in sizes.collect()] == [1000, 1000, 1000]
+
+
+def test_versions_merged_one_after_the_other_give_the_document_of_their_nodes():
+    bodies = ['{"a": 1, "ns:o.x": {"k": 1, "l": {"m": 2}}}', '{"b": null, "ns:o.x": {"l": {"n": [1]}, "j": "é"}, "a": 2}', '{"c": {}, "ns:p": 1.50}']
+    rows = [(page, 0, body, None) for page, body in enumerate(bodies)]
+    merged = D._merged_in_order(rows[::-1] + rows[:1])
+    assert merged == D.merged_document(D.merged_part(rows))
+    assert merged == '{"a":2,"ns":{"o_x":{"k":1,"l":{"m":2,"n":[1]},"j":"é"},"p":1.5},"b":null,"c":{}}'
+    for replaced in ('{"a": {"x": 1}}', '{"ns": 1}'):  # an object meets another value, which takes the nodes
+        more = [*rows, (9, 0, replaced, None)]
+        assert D._merged_in_order(more) is None
+        assert D._document(more) == D.merged_document(D.merged_part(more))
+
+
+def test_a_key_with_very_many_versions_is_held_as_few_parts():
+    versions = [("k", n, 0, json.dumps({"a": n, f"b{n % 7}": n}), None) for n in range(3 * D.MERGED_ROWS)]
+    batch = pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*versions)], names=["k", "page_no", "position", "body", "nodes"])
+    (name, parts), = (group for groups in D._by_key(iter([batch])) for group in groups)
+    assert name == "k" and len(parts) < 10
+    assert D._document(parts) == D.merged_document(D.merged_part([row[1:] for row in versions]))
+
+
+def test_bodies_and_documents_are_parsed_once_for_all_their_columns(spark):
+    records = spark.createDataFrame([(1, 0, None, '{"@id": "x/1", "@type": "t"}')], "page_no long, position int, fetched_at timestamp, body string")
+    types = spark.createDataFrame([("t", "12345678-9")], "uri string, uuid string")
+    managers = spark.createDataFrame([("r", "87654321-9")], "referentie string, uuid string")
+    documents = spark.createDataFrame([("1", '{"@type": "t"}')], "asset_key string, doc string")
+    for frame, column in ((known_type_versions(records, types), "body"), (assets_from_documents(documents, types, managers), "doc")):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(rf", {column}#\d+, Some\(", plan)) == 1
+        assert frame.count() == 1
