@@ -89,8 +89,9 @@ class GraphSync:
         follow_files(self.spark, asset_feed, os.path.join(self.out, "asset-position"), self._take_assets, max_files)
         follow_files(self.spark, relation_feed, os.path.join(self.out, "relation-position"), self._take_relations, max_files)
         published = os.path.join(self.out, "edge-sets", f"upto-{self.edge_table.number:08d}")
-        self.edges().write.mode("ignore").partitionBy("edge_type").parquet(published)
-        return self.edges()
+        edges = self.edges()
+        edges.write.mode("ignore").partitionBy("edge_type").parquet(published)
+        return self.spark.read.schema(edges.schema).parquet(published).select(edges.columns)
 
     def _take_assets(self, batch: DataFrame, batch_id: int) -> None:
         versions = known_type_versions(batch, self.asset_types)

@@ -50,3 +50,15 @@ def test_an_edge_goes_with_its_asset(spark, small, tmp_dir):
     spark.createDataFrame([asset], reg.asset_records.schema).withColumn("body", body).write.mode("append").parquet(feeds[0])
     after = {r.edge_key for r in sync.follow(*feeds).collect()}
     assert edge not in after and after == {e for e, s in before.items() if e in after} and len(after) < len(before)
+
+
+def test_edges_are_read_from_the_published_sets(spark, small, tmp_dir):
+    reg = Register(spark, small)
+    sync = GraphSync(spark, tmp_dir, reg.table("earlier_assets"), reg.asset_types, reg.relation_types, reg.managers)
+    feeds = [os.path.join(tmp_dir, f"{name}-feed") for name in ("asset", "relation")]
+    for name, feed in zip(("asset", "relation"), feeds):
+        reg.table(f"{name}_records").write.parquet(feed)
+    edges = sync.follow(*feeds)
+    assert edges.columns == ["edge_type", "edge_key", "src_key", "dst_key"]
+    assert edges.inputFiles() and all("/edge-sets/" in name for name in edges.inputFiles())
+    assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, sync.edges().collect()))
