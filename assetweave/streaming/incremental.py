@@ -124,13 +124,18 @@ def follow_files(spark: SparkSession, source_dir: str, checkpoint: str, handle,
     query.awaitTermination()
 
 
+def dealt_out(batch: DataFrame) -> DataFrame:
+    """The feed rows of a batch on all cores; a few files may hold one row group each, which only one task can read."""
+    return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "page_no", "position")
+
+
 def incremental_asset_load(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
                            asset_types: DataFrame, max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Stream asset feed files into the stored versions (restartable, idempotent)."""
     state = StateWriter(spark, state_dir, reduce_asset_nodes, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = known_type_versions(batch, asset_types)
+        versions = known_type_versions(dealt_out(batch), asset_types)
         state.append(batch_id, document_parts(versions, "asset_key", feed_order()))
 
     follow_files(spark, source_dir, checkpoint, handle, max_files)

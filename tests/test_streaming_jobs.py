@@ -93,3 +93,22 @@ def test_state_stays_small_over_many_batches(spark, tmp_dir):
         most = max(most, len(folders))
     assert most <= 14
     assert {r.edge_key: r.value for r in S.loaded_edges(spark, tmp_dir).collect()} == {f"e{k % 7}": k for k in range(93, 100)}
+
+
+def test_asset_batch_in_one_row_group_is_shared_out(spark, tmp_dir):
+    landing, state = (os.path.join(tmp_dir, p) for p in ("landing", "state"))
+    # assets made up for this test
+    body = F.format_string('{"@id": "https://x.example/assets/%036d-a", "@type": "https://x.example/ns#Lamp"}', "id")
+    spark.range(2000).select(F.expr("id div 100").alias("page_no"), F.expr("int(id % 100)").alias("position"), F.lit("c").alias("cursor"),
+                             F.lit("2026-03-01").cast("timestamp").alias("fetched_at"), body.alias("body")).coalesce(1).write.parquet(landing)
+    types = spark.range(1).select(F.lit("https://x.example/ns#Lamp").alias("uri"))
+    splits = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(splits)
+    spark.conf.set(splits, "4096")  # many splits, of which only one holds the row group
+    try:
+        S.incremental_asset_load(spark, landing, state, os.path.join(tmp_dir, "ckpt"), types)
+    finally:
+        spark.conf.set(splits, usual)
+    stored = spark.read.parquet(os.path.join(state, "delta"))
+    assert stored.count() == 2000
+    assert stored.select(F.input_file_name()).distinct().count() > 1
