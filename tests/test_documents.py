@@ -165,3 +165,10 @@ def test_bodies_and_documents_are_parsed_once_for_all_their_columns(spark):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert len(re.findall(rf", {column}#\d+, Some\(", plan)) == 1
         assert frame.count() == 1
+
+
+def test_only_so_many_renamed_keys_are_remembered(monkeypatch):
+    monkeypatch.setattr(D, "RENAMED_KEYS", 3)
+    body = json.dumps({"a:Top.one": {f"b:Part.k{n}": n for n in range(10)}})
+    assert D.read_document(body) == {"a": {"Top_one": {f"Part_k{n}": n for n in range(10)}}}
+    assert len(D._inner_names) <= 3
