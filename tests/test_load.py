@@ -1,8 +1,10 @@
 """Loads compared with plain-Python restatements on the odd folder (nulls, replays, repeated keys)."""
 
 import json
+import re
 
 from assetweave import queries as q
+from assetweave.operators.relations import load_asset_relations
 from assetweave.plans.register import Register
 from tests import brute
 
@@ -136,3 +138,12 @@ def test_pick_geometry_rule(spark, odd):
     merged = brute.merged_assets(odd)
     got = {r.asset_key: (r.wkt, r.source) for r in q.pick_geometry(spark, odd).collect()}
     assert got == {k: _pick(d) for k, d in merged.items()}
+
+
+def test_relation_bodies_are_parsed_once_for_all_their_columns(spark):
+    body = '{"@id": "x/1", "@type": "t", "RelatieObject.bron": {"@id": "x/2"}, "RelatieObject.doel": {"@id": "x/3"}}'
+    records = spark.createDataFrame([(1, 0, body), (1, 1, "{}"), (1, 2, None)], "page_no long, position int, body string")
+    types = spark.createDataFrame([("t", "12345678-9", "Voedt")], "uri string, uuid string, naam string")
+    edges = load_asset_relations(records, types)
+    assert len(re.findall(r", body#\d+, Some\(", edges._jdf.queryExecution().optimizedPlan().toString())) == 1
+    assert [tuple(edge) for edge in edges.collect()] == [("1", "2", "3", "1234", "Voedt", True, (1, 0))]
